@@ -1,18 +1,20 @@
-"""Versioned Parquet snapshots of a mart, committed by run id.
-
-Parquet files cannot be merged in place, so each upsert writes the whole new
-mart to a folder of its own and then appends one row to the mart's commit
-log. Readers take the newest logged snapshot, so a run that dies while writing
-leaves the previous snapshot current and complete, and a run id already in
-the log is skipped, which makes a retried or redelivered run a no-op. Nothing
-is ever overwritten or deleted. One writer per mart is assumed, as with a
-scheduled refresh that allows a single active run.
+"""Versioned folders committed by run id: marts, raw tables and exports.
+
+Files cannot be replaced or merged in place safely, so every new version of
+a table is written to a folder of its own and then recorded by appending one
+row to the table's commit log. Readers take the newest logged version, so a
+run that dies while writing leaves the previous version current and
+complete, and a run id already in the log is skipped, which makes a retried
+or redelivered run a no-op. Nothing is ever overwritten or deleted; old
+versions stay until an operator removes them. One writer per table is
+assumed, as with a scheduled refresh that allows a single active run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,58 +31,86 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-class MartStore:
-    def __init__(self, spark: SparkSession, root: str, spec: MartSpec):
+class VersionedTable:
+    """A table whose versions are folders below ``root/name`` and whose
+    current version is the last row of ``root/name/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str,
+                 schema: T.StructType | None = None):
         self.spark = spark
-        self.spec = spec
-        self.path = f"{root.rstrip('/')}/{spec.name}"
+        self.name = name
+        self.schema = schema
+        self.path = f"{root.rstrip('/')}/{name}"
         self.log_path = f"{self.path}/_commits"
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
         except AnalysisException:
             return None
 
-    def _last(self):
-        log = self._log()
+    def last(self):
+        log = self.log()
         if log is None:
             return None
         rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
         return rows[0] if rows else None
 
     def exists(self) -> bool:
-        return self._last() is not None
+        return self.last() is not None
+
+    def current_path(self) -> str | None:
+        last = self.last()
+        return None if last is None else last["path"]
 
     def is_committed(self, run_id: str) -> bool:
-        log = self._log()
+        log = self.log()
         return log is not None and not log.where(F.col("run_id") == run_id).isEmpty()
 
-    def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.spec.schema)
-
-    def current(self) -> DataFrame:
-        """The newest committed snapshot, or an empty typed mart."""
-        last = self._last()
-        if last is None:
-            return self.empty()
-        return self.spark.read.schema(self.spec.schema).parquet(last["path"])
+    def commit_with(self, run_id: str, write: Callable[[str], None]) -> bool:
+        """Call ``write(folder)`` for a fresh folder, then record it as current.
 
-    def ensure_exists(self) -> None:
-        """Create the mart with its declared types, empty, if it has no snapshot."""
-        if not self.exists():
-            self.commit(self.empty(), "create")
-
-    def commit(self, df: DataFrame, run_id: str) -> bool:
-        """Write ``df`` as the snapshot of ``run_id``; False if already committed."""
+        Returns False, writing nothing, if ``run_id`` is already committed.
+        """
         if self.is_committed(run_id):
             return False
-        last = self._last()
+        last = self.last()
         seq = 0 if last is None else last["seq"] + 1
         out = f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.spec.schema.fields]) \
-            .write.mode("errorifexists").parquet(out)
+        write(out)
         entry = self.spark.createDataFrame(
             [(seq, run_id, out, dt.datetime.now(dt.UTC).replace(tzinfo=None))], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
+
+    def commit(self, df: DataFrame, run_id: str) -> bool:
+        """Write ``df`` as Parquet (cast to the declared schema, if any)."""
+        if self.schema is not None:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return self.commit_with(run_id, lambda p: df.write.mode("errorifexists").parquet(p))
+
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def current(self) -> DataFrame:
+        """The newest committed Parquet version, or an empty typed table."""
+        p = self.current_path()
+        if p is None:
+            return self.empty()
+        r = self.spark.read
+        if self.schema is not None:
+            r = r.schema(self.schema)
+        return r.parquet(p)
+
+
+class MartStore(VersionedTable):
+    """The versions of one mart, typed by its spec."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: MartSpec):
+        super().__init__(spark, root, spec.name, spec.schema)
+        self.spec = spec
+
+    def ensure_exists(self) -> None:
+        """Create the mart with its declared types, empty, if it has no version."""
+        if not self.exists():
+            self.commit(self.empty(), "create")

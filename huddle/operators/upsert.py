@@ -52,7 +52,8 @@ def guard_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
              .when(n > 1, F.raise_error(F.concat(F.lit("repeated key in upsert source: "),
                                                  key_text(keys))))
              .otherwise(F.lit(True)))
-    return source.where(check)
+    return source.withColumn("__huddle_key_ok", check).where(F.col("__huddle_key_ok")) \
+        .drop("__huddle_key_ok")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],

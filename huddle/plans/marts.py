@@ -135,6 +135,14 @@ def topics_bridge(links: DataFrame, groups: DataFrame, topics: DataFrame) -> Dat
         "group_id", "topic_id", "group_name", "topic_name", "category_name")
 
 
+def venue_event_totals(events: DataFrame) -> DataFrame:
+    """Per venue_id: event rows and maybe-RSVPs (NULL as 0)."""
+    return (events.where(F.col("venue_id").isNotNull())
+            .groupBy("venue_id")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.sum(F.coalesce("maybe_rsvp_count", F.lit(0))).alias("rsvps")))
+
+
 def venue_summary(venues: DataFrame, events: DataFrame) -> DataFrame:
     """Events held, the venue's own rating and RSVPs hosted, per venue.
 
@@ -142,15 +150,22 @@ def venue_summary(venues: DataFrame, events: DataFrame) -> DataFrame:
     as the raw tables are the record of what was delivered. Events are reduced
     to per-venue partial sums before the join, which gives the same totals as
     joining every event row (each venue row meets every event row of its id)
-    while shuffling one row per venue instead of one per event.
+    while shuffling one row per venue instead of one per event, so a venue
+    hosting a large share of all events costs nothing extra.
+    """
+    return venue_summary_from_totals(venues, venue_event_totals(events), keep_unmatched=True)
+
+
+def venue_summary_from_totals(venues: DataFrame, totals: DataFrame,
+                              keep_unmatched: bool = False) -> DataFrame:
+    """The venue summary from per-venue totals (venue_id, n_events, rsvps).
+
+    With ``keep_unmatched`` every venue appears (0 events when it has no
+    totals); otherwise only venues present in ``totals``.
     """
-    ev = (events.where(F.col("venue_id").isNotNull())
-          .groupBy("venue_id")
-          .agg(F.count(F.lit(1)).alias("n_events"),
-               F.sum(F.coalesce("maybe_rsvp_count", F.lit(0))).alias("rsvps")))
     v = venues.where(F.col("venue_id").isNotNull()).select(
         "venue_id", "venue_name", "city", "state", "rating")
-    j = v.join(ev, "venue_id", "left").select(
+    j = v.join(totals, "venue_id", "left" if keep_unmatched else "inner").select(
         "venue_id", "venue_name", "city", "state", "rating",
         F.coalesce("n_events", F.lit(0)).alias("n_events"),
         F.coalesce("rsvps", F.lit(0)).alias("rsvps"),

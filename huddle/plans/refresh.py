@@ -97,8 +97,9 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,
         out[name] = upsert_into(MartStore(spark, root, spec), batch, run_id, now,
                                 drop_nulls=name != "agg_venue_geomarketing")
     if export_to is not None:
-        from huddle.sources.export import export_csv
-        export_csv(out["dim_topics_bridge"], f"{export_to.rstrip('/')}/dim_topics_bridge")
+        from huddle.sources.files import export_csv
+        export_csv(out["dim_topics_bridge"], f"{export_to.rstrip('/')}/dim_topics_bridge",
+                   run_id=run_id)
     return out
 
 

@@ -23,7 +23,7 @@ def city_activity_ranking(members: DataFrame) -> DataFrame:
     m = members.where(F.col("member_id").isNotNull()).select(
         X.normalise_city("city").alias("city"), "member_id", "group_id"
     ).where(F.col("city").isNotNull())
-    per_pair = m.groupBy("city", "member_id", "group_id").agg()
+    per_pair = m.distinct()
     per_city = per_pair.groupBy("city").agg(
         F.count_distinct("member_id").alias("members"),
         F.count(F.when(F.col("group_id").isNotNull(), 1)).alias("memberships"),
