@@ -18,7 +18,9 @@ def decimal_limit(dtype: T.DecimalType) -> float:
 
 
 def _decimal_fits(c: Column, dtype: T.DecimalType) -> Column:
-    lim = F.lit(10 ** (dtype.precision - dtype.scale)).cast("decimal(38,0)")
+    # An integer literal keeps the comparison exact; a decimal(38,0) literal
+    # would make Spark round the value to 0 places before comparing.
+    lim = F.lit(10 ** (dtype.precision - dtype.scale))
     r = F.round(c, dtype.scale)
     return F.abs(r) < lim
 

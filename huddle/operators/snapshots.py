@@ -49,33 +49,35 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def last(self):
+    def state(self, run_id: str | None = None):
+        """(last seq, current path, whether ``run_id`` is committed) in one job."""
         log = self.log()
         if log is None:
-            return None
-        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0] if rows else None
+            return None, None, False
+        r = log.agg(F.max("seq").alias("seq"), F.max_by("path", "seq").alias("path"),
+                    F.max(F.col("run_id") == F.lit(run_id)).alias("done")).first()
+        if r is None or r["seq"] is None:
+            return None, None, False
+        return r["seq"], r["path"], bool(r["done"])
 
     def exists(self) -> bool:
-        return self.last() is not None
+        return self.state()[0] is not None
 
     def current_path(self) -> str | None:
-        last = self.last()
-        return None if last is None else last["path"]
+        return self.state()[1]
 
     def is_committed(self, run_id: str) -> bool:
-        log = self.log()
-        return log is not None and not log.where(F.col("run_id") == run_id).isEmpty()
+        return self.state(run_id)[2]
 
     def commit_with(self, run_id: str, write: Callable[[str], None]) -> bool:
         """Call ``write(folder)`` for a fresh folder, then record it as current.
 
         Returns False, writing nothing, if ``run_id`` is already committed.
         """
-        if self.is_committed(run_id):
+        last_seq, _, done = self.state(run_id)
+        if done:
             return False
-        last = self.last()
-        seq = 0 if last is None else last["seq"] + 1
+        seq = 0 if last_seq is None else last_seq + 1
         out = f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
         write(out)
         entry = self.spark.createDataFrame(
@@ -92,9 +94,10 @@ class VersionedTable:
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def current(self) -> DataFrame:
-        """The newest committed Parquet version, or an empty typed table."""
-        p = self.current_path()
+    def current(self, path: str | None = None) -> DataFrame:
+        """The newest committed Parquet version (or the one at ``path``), or an
+        empty typed table."""
+        p = path or self.current_path()
         if p is None:
             return self.empty()
         r = self.spark.read

@@ -8,6 +8,7 @@ bounded and no group is ever gathered in one place.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import NGram, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +59,26 @@ def heavy_hitter_topics(member_topics: DataFrame, share: float = 0.01) -> DataFr
 
 def shingle_sets(docs: DataFrame, text: str, words: int = 5) -> DataFrame:
     """Add ``shingles``: the distinct ``words``-word sequences of the lower-cased
-    text split on white space (empty for shorter texts)."""
-    w = F.filter(F.split(F.lower(F.col(text)), r"\s+"), lambda x: x != "")
-    idx = F.sequence(F.lit(0), F.size(w) - words)
-    sh = F.when(F.size(w) >= words, F.array_distinct(F.transform(
-        idx, lambda i: F.array_join(F.slice(w, i + 1, words), " "))))
-    return docs.withColumn("shingles", F.coalesce(sh, F.array().cast("array<string>")))
+    text split on white space (empty for shorter texts).
+
+    Tokenising and n-gram building use Spark ML's JVM transformers, so no row
+    leaves the JVM.
+    """
+    low = docs.withColumn("_low", F.lower(F.col(text)))
+    tok = RegexTokenizer(inputCol="_low", outputCol="_words", pattern=r"\s+", gaps=True,
+                         toLowercase=False, minTokenLength=1)
+    ng = NGram(n=words, inputCol="_words", outputCol="_grams")
+    out = ng.transform(tok.transform(low))
+    return out.withColumn("shingles", F.array_distinct("_grams")).drop("_low", "_words", "_grams")
+
+
+def minhash_signatures(shingled: DataFrame, doc: str, k: int) -> DataFrame:
+    """``k`` MinHash values per document: the minimum over its shingles of ``k``
+    seeded 64-bit hashes, as one grouped aggregation (partial minima per task)."""
+    ex = shingled.select(doc, F.explode("shingles").alias("_s")) \
+        .select(doc, F.xxhash64("_s").alias("_h"))
+    return ex.groupBy(doc).agg(*[F.min(F.xxhash64("_h", F.lit(i))).alias(f"_m{i}")
+                                 for i in range(k)])
 
 
 def near_duplicate_group_descriptions(groups: DataFrame, threshold: float = 0.8,
@@ -83,19 +98,15 @@ def near_duplicate_group_descriptions(groups: DataFrame, threshold: float = 0.8,
     d = shingle_sets(d, "description").where(F.size("shingles") > 0) \
         .select("group_id", "shingles",
                 F.xxhash64(F.col("group_id"), F.col("description")).alias("doc"))
-    hashes = F.transform(F.col("shingles"), lambda s: F.xxhash64(s))
-    k = bands * rows
-    sig = F.array(*[F.array_min(F.transform(hashes, lambda h, i=i: F.xxhash64(h, F.lit(i))))
-                    for i in range(k)])
-    s = d.select("doc", "group_id", "shingles", sig.alias("sig"))
+    sig = minhash_signatures(d, "doc", bands * rows)
     band_keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(
-        *[F.col("sig")[b * rows + r] for r in range(rows)]).alias("key")) for b in range(bands)])
-    buckets = s.select("doc", F.explode(band_keys).alias("bk")) \
+        *[F.col(f"_m{b * rows + r}") for r in range(rows)]).alias("key")) for b in range(bands)])
+    buckets = sig.select("doc", F.explode(band_keys).alias("bk")) \
         .select("doc", F.col("bk.band").alias("band"), F.col("bk.key").alias("key"))
     cand = item_pairs(buckets, ["band", "key"], "doc").select("doc_1", "doc_2").distinct()
-    a = s.select(F.col("doc").alias("doc_1"), F.col("group_id").alias("ga"),
+    a = d.select(F.col("doc").alias("doc_1"), F.col("group_id").alias("ga"),
                  F.col("shingles").alias("sa"))
-    b = s.select(F.col("doc").alias("doc_2"), F.col("group_id").alias("gb"),
+    b = d.select(F.col("doc").alias("doc_2"), F.col("group_id").alias("gb"),
                  F.col("shingles").alias("sb"))
     scored = cand.join(a, "doc_1").join(b, "doc_2").where(F.col("ga") != F.col("gb")).select(
         F.least("ga", "gb").alias("g1"), F.greatest("ga", "gb").alias("g2"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.operators import graph
-from huddle.operators.pairs import co_occurrence_counts, item_pairs
+from huddle.operators.pairs import co_occurrence_counts, item_pairs, salted_join
 
 
 def memberships(members: DataFrame) -> DataFrame:
@@ -60,14 +60,21 @@ def member_group_suggestions(member_topics: DataFrame, links: DataFrame, members
                              k: int = 3, min_shared: int = 2) -> DataFrame:
     """Up to ``k`` unjoined groups per member, by shared topics (at least ``min_shared``).
 
-    The member-topic and group-topic lists meet on the topic; a popular topic
-    is a skewed join key, which adaptive execution splits across tasks. The
-    counts are combined per (member, group) before the top-k window.
+    A member and a group share ``s >= 2`` topics exactly when they share
+    ``s*(s-1)/2`` topic pairs, so the member's topic pairs are joined to the
+    group's topic pairs and ``s`` is recovered from the pair count. This never
+    produces the far more numerous (member, group) pairs that share a single
+    topic, which a join on single topics would have to generate and discard.
+    Topic pairs are popular in a power law too, so the join is salted: a hot
+    pair's members are spread over many tasks.
     """
-    it = interests(member_topics)
-    gt = group_topics(links)
-    shared = it.join(gt, "topic_id").groupBy("member_id", "group_id") \
-        .agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= min_shared)
+    mp = item_pairs(interests(member_topics), "member_id", "topic_id")
+    gp = item_pairs(group_topics(links), "group_id", "topic_id")
+    c = salted_join(mp, gp, ["topic_id_1", "topic_id_2"], "member_id") \
+        .groupBy("member_id", "group_id").agg(F.count(F.lit(1)).alias("pairs"))
+    shared = c.select("member_id", "group_id", F.round(
+        (F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("pairs"))) / 2).cast("bigint")
+        .alias("shared")).where(F.col("shared") >= min_shared)
     joined = members.where(F.col("member_id").isNotNull() & F.col("group_id").isNotNull()) \
         .select("member_id", "group_id").distinct()
     cand = shared.join(joined, ["member_id", "group_id"], "left_anti")
