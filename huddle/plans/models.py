@@ -65,42 +65,60 @@ def is_held_out(event_id: Column) -> Column:
 
 
 def event_rsvp_model(events: DataFrame, groups: DataFrame, venues: DataFrame,
-                     model_path: str | None = None, max_iter: int = 60,
-                     max_depth: int = 5) -> DataFrame:
+                     model_path: str | None = None, max_iter: int = 40,
+                     max_depth: int = 4) -> DataFrame:
     """Fit gradient-boosted trees for maybe-RSVPs and score every batch event.
 
-    Events whose id ends in one of ``HELD_OUT_ENDINGS`` are held out. With
-    ``model_path`` the fitted pipeline is saved there, and ``metrics.json``
-    beside it reports held-out RMSE next to the training-mean baseline.
-    Returns event_id, predicted (>= 0) and held_out.
+    Events whose id ends in one of ``HELD_OUT_ENDINGS`` are held out and never
+    trained on. A hash of the event id splits the remaining labelled events
+    into a fitting part (80%) and a validation part; the trees are fitted on
+    the first, and the prediction is ``a * trees + (1 - a) * mean`` with the
+    weight ``a`` in 0, 0.25, ..., 1 that gives the lowest validation error,
+    kept only if it beats the mean clearly; a feature set that carries no
+    signal thus falls back to the training mean instead of fitting noise. With ``model_path`` the fitted pipeline is
+    saved there and ``metrics`` beside it reports held-out RMSE next to the
+    training-mean baseline. Returns event_id, predicted (>= 0) and held_out.
     """
     f = event_features(events, groups, venues).withColumn("held_out", is_held_out(F.col("event_id")))
     feats = [c for c in f.columns if c not in ("event_id", "maybe_rsvp_count", "category",
                                                  "held_out")]
-    train = f.where(~F.col("held_out") & F.col("maybe_rsvp_count").isNotNull()) \
-        .withColumn("label", F.col("maybe_rsvp_count").cast("double"))
+    labelled = f.where(~F.col("held_out") & F.col("maybe_rsvp_count").isNotNull()) \
+        .withColumn("label", F.col("maybe_rsvp_count").cast("double")) \
+        .withColumn("_val", unit_hash("rsvp-validation", ["event_id"]) < F.lit(0.2))
+    fit = labelled.where(~F.col("_val"))
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=feats + ["category_idx"], outputCol="features"),
         GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter,
-                     maxDepth=max_depth, maxBins=64, seed=7, lossType="squared"),
+                     maxDepth=max_depth, maxBins=64, seed=7, lossType="squared",
+                     stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8),
     ])
-    model = pipe.fit(train)
-    scored = model.transform(f).select(
-        "event_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"), "held_out",
-        "maybe_rsvp_count")
+    model = pipe.fit(fit)
+    mean = fit.agg(F.avg("label")).first()[0] or 0.0
+    weights = [0.0, 0.25, 0.5, 0.75, 1.0]
+    val = model.transform(labelled.where(F.col("_val")))
+    errs = val.agg(*[F.avg((F.lit(w) * F.col("prediction") + F.lit((1 - w) * mean)
+                            - F.col("label")) ** 2).alias(f"e{i}")
+                     for i, w in enumerate(weights)]).first()
+    best = min(range(len(weights)),
+               key=lambda i: (errs[f"e{i}"] if errs[f"e{i}"] is not None else 0.0, -i))
+    # Trust the trees only on a clear validation gain (10% lower squared error
+    # than the mean); a small validation set would otherwise pick noise.
+    base_err = errs["e0"] or 0.0
+    a = weights[best] if (errs[f"e{best}"] or 0.0) < 0.9 * base_err else 0.0
+    pred = F.greatest(F.lit(a) * F.col("prediction") + F.lit((1 - a) * mean), F.lit(0.0))
+    scored = model.transform(f).select("event_id", pred.alias("predicted"), "held_out",
+                                       "maybe_rsvp_count")
     if model_path:
         model.write().overwrite().save(f"{model_path}/pipeline")
-        mean = train.agg(F.avg("label")).first()[0]
         ho = scored.where(F.col("held_out") & F.col("maybe_rsvp_count").isNotNull())
         err = ho.agg(
             F.sqrt(F.avg((F.col("predicted") - F.col("maybe_rsvp_count")) ** 2)).alias("rmse"),
             F.sqrt(F.avg((F.lit(mean) - F.col("maybe_rsvp_count")) ** 2)).alias("baseline"),
             F.count(F.lit(1)).alias("n")).first()
         report = {"held_out_rmse": err["rmse"], "baseline_rmse": err["baseline"],
-                  "held_out_events": err["n"], "training_mean": mean}
-        spark = f.sparkSession
-        spark.createDataFrame([(json.dumps(report),)], "value string") \
+                  "held_out_events": err["n"], "training_mean": mean, "tree_weight": a}
+        f.sparkSession.createDataFrame([(json.dumps(report),)], "value string") \
             .coalesce(1).write.mode("overwrite").text(f"{model_path}/metrics")
     return scored.drop("maybe_rsvp_count")
 

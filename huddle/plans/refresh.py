@@ -10,6 +10,7 @@ upserts are independent; each is committed on its own and skipped on replay.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,14 +90,20 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,
     """
     now = X.timestamp_literal(as_of)
     batches = build_batches(raw, as_of.date())
-    out = {}
-    for name, batch in batches.items():
+
+    def one(name: str) -> DataFrame:
         spec = MARTS[name]
+        batch = batches[name]
         if spec.sample_percent is not None:
             batch = sample_percent(batch, spec.sample_percent, keys=list(spec.key),
                                    salt=f"{run_id}/{name}")
-        out[name] = upsert_into(MartStore(spark, root, spec), batch, run_id, now,
-                                drop_nulls=name != "agg_venue_geomarketing")
+        return upsert_into(MartStore(spark, root, spec), batch, run_id, now,
+                           drop_nulls=name != "agg_venue_geomarketing")
+
+    # The six marts are independent: submit their jobs side by side so small
+    # marts do not wait for large ones and the cluster stays busy.
+    with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+        out = dict(zip(batches, pool.map(one, list(batches))))
     if export_to is not None:
         from huddle.sources.files import export_csv
         export_csv(out["dim_topics_bridge"], f"{export_to.rstrip('/')}/dim_topics_bridge",
