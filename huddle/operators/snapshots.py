@@ -28,6 +28,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("mode", T.StringType()),
 ])
 
 
@@ -50,29 +51,48 @@ class VersionedTable:
             return None
 
     def state(self, run_id: str | None = None):
-        """(last seq, current path, whether ``run_id`` is committed) in one job."""
+        """(last seq, folders of the current version, whether ``run_id`` is
+        committed), read from the log in one job.
+
+        The current version is the last ``replace`` commit plus every
+        ``append`` commit after it.
+        """
         log = self.log()
         if log is None:
-            return None, None, False
-        r = log.agg(F.max("seq").alias("seq"), F.max_by("path", "seq").alias("path"),
-                    F.max(F.col("run_id") == F.lit(run_id)).alias("done")).first()
-        if r is None or r["seq"] is None:
-            return None, None, False
-        return r["seq"], r["path"], bool(r["done"])
+            return None, [], False
+        is_replace = F.col("mode").isNull() | (F.col("mode") == "replace")
+        last_replace = log.where(is_replace).agg(F.max("seq")).scalar()
+        in_current = F.col("seq") >= F.coalesce(last_replace, F.lit(0))
+        rows = log.where(in_current | (F.col("run_id") == F.lit(run_id))) \
+            .select("seq", "run_id", "path", in_current.alias("current")).collect()
+        if not rows:
+            return None, [], False
+        last = max(r["seq"] for r in rows)
+        done = any(r["run_id"] == run_id for r in rows)
+        paths = [r["path"] for r in sorted(rows, key=lambda r: r["seq"]) if r["current"]]
+        return last, paths, done
 
     def exists(self) -> bool:
         return self.state()[0] is not None
 
-    def current_path(self) -> str | None:
+    def current_paths(self) -> list[str]:
         return self.state()[1]
 
+    def current_path(self) -> str | None:
+        paths = self.current_paths()
+        return paths[-1] if paths else None
+
     def is_committed(self, run_id: str) -> bool:
         return self.state(run_id)[2]
 
-    def commit_with(self, run_id: str, write: Callable[[str], None]) -> bool:
-        """Call ``write(folder)`` for a fresh folder, then record it as current.
+    def commit_with(self, run_id: str, write: Callable[[str], None],
+                    mode: str = "replace") -> bool:
+        """Call ``write(folder)`` for a fresh folder, then record it in the log.
 
-        Returns False, writing nothing, if ``run_id`` is already committed.
+        ``mode='replace'`` makes the folder the whole new version;
+        ``mode='append'`` adds it to the current version, so appending never
+        rewrites rows already stored. Returns False, writing nothing, if
+        ``run_id`` is already committed.
         """
         last_seq, _, done = self.state(run_id)
         if done:
@@ -81,29 +101,29 @@ class VersionedTable:
         out = f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
         write(out)
         entry = self.spark.createDataFrame(
-            [(seq, run_id, out, dt.datetime.now(dt.UTC).replace(tzinfo=None))], COMMIT_SCHEMA)
+            [(seq, run_id, out, dt.datetime.now(dt.UTC).replace(tzinfo=None), mode)],
+            COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 
-    def commit(self, df: DataFrame, run_id: str) -> bool:
+    def commit(self, df: DataFrame, run_id: str, mode: str = "replace") -> bool:
         """Write ``df`` as Parquet (cast to the declared schema, if any)."""
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return self.commit_with(run_id, lambda p: df.write.mode("errorifexists").parquet(p))
+        return self.commit_with(run_id, lambda p: df.write.mode("errorifexists").parquet(p), mode)
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
-    def current(self, path: str | None = None) -> DataFrame:
-        """The newest committed Parquet version (or the one at ``path``), or an
-        empty typed table."""
-        p = path or self.current_path()
-        if p is None:
+    def current(self, paths: list[str] | None = None) -> DataFrame:
+        """The current version (or the given folders), or an empty typed table."""
+        paths = paths if paths is not None else self.current_paths()
+        if not paths:
             return self.empty()
         r = self.spark.read
         if self.schema is not None:
             r = r.schema(self.schema)
-        return r.parquet(p)
+        return r.parquet(*paths)
 
 
 class MartStore(VersionedTable):

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huddle.plans.reports import row_fingerprint
+
 # The natural key of each raw table.
 PROFILE_KEYS: dict[str, list[str]] = {
     "categories_raw": ["category_id"],
@@ -28,10 +30,7 @@ def profile(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
     which columns are NULL before they are counted, so the shuffle moves a few
     bytes per row instead of the row (long descriptions included).
     """
-    cols = [F.col(c) for c in df.columns]
-    mask = F.array(*[c.isNull() for c in cols])
-    fp = F.struct(F.xxhash64(mask, *cols).alias("a"), F.hash(mask, *cols).alias("b"),
-                  F.xxhash64(F.lit(1), mask, *cols).alias("c"))
+    fp = row_fingerprint(df)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     # Distinct full rows per key: NULLs compare equal in grouping.
     per_row = df.select(*keys, fp.alias("fp")).groupBy(*keys, "fp").agg(

@@ -69,13 +69,13 @@ def upsert_into(store: MartStore, batch: DataFrame, run_id: str, now: Column,
     A run id already committed is skipped. Returns the mart afterwards.
     """
     spec: MartSpec = store.spec
-    _, path, done = store.state(run_id)
+    _, paths, done = store.state(run_id)
     if done:
-        return store.current(path)
+        return store.current(paths)
     if drop_nulls:
         batch = drop_null_keys(batch, spec.key)
     batch = conform(batch, spec.batch_schema, spec.table.length_limits())
-    merged = upsert(store.current(path), batch, spec.key, spec.update_cols, now)
+    merged = upsert(store.current(paths), batch, spec.key, spec.update_cols, now)
     store.commit(merged, run_id)
     return store.current()
 

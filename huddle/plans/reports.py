@@ -196,9 +196,22 @@ def city_name_variants(members: DataFrame, groups: DataFrame, venues: DataFrame)
         F.count_distinct("source").cast("int").alias("sources"))
 
 
+def row_fingerprint(df: DataFrame):
+    """A 160-bit fingerprint of a whole row: its values and which are NULL.
+
+    Counting distinct fingerprints instead of distinct rows shuffles a few
+    bytes per row instead of the row, long descriptions included.
+    """
+    cols = [F.col(c) for c in df.columns]
+    mask = F.array(*[c.isNull() for c in cols])
+    return F.struct(F.xxhash64(mask, *cols).alias("a"), F.hash(mask, *cols).alias("b"),
+                    F.xxhash64(F.lit(1), mask, *cols).alias("c"))
+
+
 def latest_event_version(events: DataFrame) -> DataFrame:
     e = events.where(F.col("event_id").isNotNull())
-    versions = e.distinct().groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
+    versions = e.select("event_id", row_fingerprint(e).alias("fp")).distinct() \
+        .groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
     latest = latest_event_rows(e.select("event_id", "updated", "maybe_rsvp_count",
                                         "event_status"))
     return latest.join(versions, "event_id").select(

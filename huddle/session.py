@@ -25,6 +25,10 @@ def build_session(master: str | None = None, app_name: str = "huddle",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (running totals, distinct keys) in RocksDB, off-heap,
+        # so large state does not press on executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
