@@ -98,3 +98,13 @@ def timestamp_literal(ts: dt.datetime | str) -> Column:
 
 def or_default(c: Column | str, default: str) -> Column:
     return F.coalesce(_c(c), F.lit(default))
+
+
+def run_clock(as_of: dt.datetime | None = None) -> tuple[Column, Column]:
+    """The run's date and zone-free timestamp, read once and passed as literals.
+
+    Every mart of one run gets the same stamp and the same tenure reference;
+    ``as_of`` fixes the clock (tests, backfills), otherwise UTC now is used.
+    """
+    now = as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    return date_literal(now.date()), timestamp_literal(now)

@@ -20,6 +20,7 @@ from huddle.functions import expressions as X
 from huddle.operators.conform import conform
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore
+from huddle.operators.stage import freeze
 from huddle.operators.upsert import upsert
 from huddle.plans import marts as M
 from huddle.schemas import MARTS, MartSpec
@@ -42,7 +43,7 @@ class RawTables:
             "topics_raw")))
 
 
-def build_batches(raw: RawTables, as_of: dt.date | str) -> dict[str, DataFrame]:
+def build_batches(raw: RawTables, as_of) -> dict[str, DataFrame]:
     """The six full batches, keyed by mart name."""
     return {
         "dim_groups": M.dim_groups(raw.groups),
@@ -81,22 +82,29 @@ def upsert_into(store: MartStore, batch: DataFrame, run_id: str, now: Column,
 
 
 def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,
-            as_of: dt.datetime, export_to: str | None = None) -> dict[str, DataFrame]:
+            as_of: dt.datetime | None = None, export_to: str | None = None,
+            keyed_sample: bool = True) -> dict[str, DataFrame]:
     """One incremental run over all six marts; returns the marts afterwards.
 
     NULL keys are dropped from the group, event and membership batches, since
     they could never match a stored row; the venue summary keeps the strict
-    check and fails on a venue id that yields two rows.
+    check and fails on a venue id that yields two rows. The clock is read
+    once (``as_of``, default UTC now) for every mart. With
+    ``keyed_sample=False`` batches are Bernoulli samples instead, frozen in
+    the checkpoint folder so the upsert's passes all see the same rows.
     """
-    now = X.timestamp_literal(as_of)
-    batches = build_batches(raw, as_of.date())
+    as_of = as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    today, now = X.run_clock(as_of)
+    batches = build_batches(raw, today)
 
     def one(name: str) -> DataFrame:
         spec = MARTS[name]
         batch = batches[name]
-        if spec.sample_percent is not None:
+        if spec.sample_percent is not None and keyed_sample:
             batch = sample_percent(batch, spec.sample_percent, keys=list(spec.key),
                                    salt=f"{run_id}/{name}")
+        elif spec.sample_percent is not None:
+            batch = freeze(sample_percent(batch, spec.sample_percent))
         return upsert_into(MartStore(spark, root, spec), batch, run_id, now,
                            drop_nulls=name != "agg_venue_geomarketing")
 
