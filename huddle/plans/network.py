@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators import graph
 from huddle.operators.pairs import co_occurrence_counts, item_pairs, salted_join
+from huddle.operators.ranking import global_row_number
 
 
 def memberships(members: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def group_influence_rank(members: DataFrame) -> DataFrame:
                               F.col("group_id_1").alias("dst"), "w"))
     nodes = m.select(F.col("group_id").alias("id")).distinct()
     r = graph.weighted_pagerank(nodes, edges)
-    pos = F.row_number().over(Window.orderBy(F.col("rank").desc(), F.col("id"))).cast("int")
-    return r.select(F.col("id").alias("group_id"), "rank", pos.alias("position"))
+    r = global_row_number(r, [F.col("rank").desc(), F.col("id").asc()], "position")
+    return r.select(F.col("id").alias("group_id"), "rank", "position")
 
 
 def topic_communities(links: DataFrame, max_iter: int = 10) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.functions import expressions as X
-from huddle.operators.dedup import dedup_latest
+from huddle.operators.dedup import dedup, dedup_latest
+from huddle.operators.ranking import global_rank
 from huddle.plans import marts as M
 
 
@@ -29,11 +30,10 @@ def city_activity_ranking(members: DataFrame) -> DataFrame:
         F.count(F.when(F.col("group_id").isNotNull(), 1)).alias("memberships"),
         F.count_distinct("group_id").alias("groups"),
     )
-    # One row per city: the ranking window sees only the city list.
-    return per_city.select(
-        "city", "members", "memberships", "groups",
-        F.rank().over(Window.orderBy(F.col("members").desc())).cast("int").alias("activity_rank"),
-    )
+    # Ranked without gathering the cities in one task: positions come from a
+    # range-partitioned sort of the distinct member counts.
+    return global_rank(per_city, "members", "activity_rank").select(
+        "city", "members", "memberships", "groups", "activity_rank")
 
 
 BIO_BANDS = [(0, 0, "0"), (1, 49, "1-49"), (50, 199, "50-199"), (200, 999, "200-999"),
@@ -122,7 +122,6 @@ def top_groups_per_city(groups: DataFrame, k: int = 5) -> DataFrame:
 def latest_event_rows(events: DataFrame) -> DataFrame:
     """Per non-NULL event_id, the row with the latest ``updated`` (NULL lowest),
     then the largest maybe_rsvp_count (NULL lowest)."""
-    from huddle.operators.dedup import dedup
     e = events.where(F.col("event_id").isNotNull())
     return dedup(e, ["event_id"], [F.col("updated").desc_nulls_last(),
                                    F.col("maybe_rsvp_count").desc_nulls_last()])
@@ -131,7 +130,6 @@ def latest_event_rows(events: DataFrame) -> DataFrame:
 def monthly_events_by_category(events: DataFrame, groups: DataFrame) -> DataFrame:
     e = events.where(F.col("event_id").isNotNull()).select(
         "event_id", "updated", "maybe_rsvp_count", "event_time", "group_id")
-    from huddle.operators.dedup import dedup
     latest = dedup(e, ["event_id"], [F.col("updated").desc_nulls_last(),
                                      F.col("maybe_rsvp_count").desc_nulls_last()])
     latest = latest.where(F.col("event_time").isNotNull())

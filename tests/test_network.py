@@ -85,3 +85,19 @@ def test_near_duplicates_match_exact_jaccard(spark):
     assert set(got) == set(want)
     for k in want:
         assert abs(got[k] - want[k]) < 1e-12
+
+
+def test_global_positions_and_ranks(spark):
+    from pyspark.sql import functions as F
+
+    from huddle.operators.ranking import global_rank, global_row_number
+    rng = random.Random(5)
+    vals = [(i, rng.randrange(20)) for i in range(500)]
+    df = spark.createDataFrame(vals, "id bigint, v bigint")
+    pos = {r["id"]: r["position"] for r in
+           global_row_number(df, [F.col("v").desc(), F.col("id")], ranges=7).collect()}
+    want = sorted(vals, key=lambda t: (-t[1], t[0]))
+    assert pos == {i: k + 1 for k, (i, _) in enumerate(want)}
+    ranks = {r["id"]: r["rank"] for r in global_rank(df, "v", ranges=5).collect()}
+    for i, v in vals:
+        assert ranks[i] == 1 + sum(1 for _, w in vals if w > v)
