@@ -72,8 +72,11 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         new = ranks.select("id").join(contrib.withColumnRenamed("dst", "id"), "id", "left") \
             .select("id", (F.lit((1 - damping) / n) + F.lit(damping) *
                            (F.coalesce("s", F.lit(0.0)) + dangling / F.lit(n))).alias("r"))
+        # The rank vector is read three times by the next iteration, so it is
+        # materialised every iteration; otherwise each iteration would recompute
+        # the whole chain before it.
+        new = _cut(new)
         if (i + 1) % check_every == 0:
-            new = _cut(new)
             delta = new.join(ranks.withColumnRenamed("r", "old"), "id") \
                 .agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
             ranks = new
