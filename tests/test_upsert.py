@@ -1,4 +1,7 @@
-"""Keyed upsert semantics and versioned commits on small hand-built marts."""
+"""Keyed upsert semantics and versioned commits on small hand-built marts.
+
+All rows here are made up for the tests.
+"""
 
 import pytest
 
