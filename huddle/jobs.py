@@ -17,7 +17,7 @@ from huddle.operators.conform import type_violations
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore
 from huddle.operators.upsert import source_key_violations
-from huddle.plans import audits, estimates, marts as M, models, network, reports
+from huddle.plans import audits, estimates, evaluation, marts as M, models, network, reports
 from huddle.plans.refresh import RawTables, freshness, refresh, upsert_into
 from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_MEMBERS, EVENTS_ANALYTICS, TableSpec
 from huddle.session import work_folder
@@ -308,3 +308,25 @@ def topic_interest_factorization(spark, root):
 def group_growth_forecast(spark, root):
     return models.group_growth_forecast(*_r(spark, root, "members_raw"))
 
+
+
+# Held-out evaluation ------------------------------------------------------
+
+def event_rsvp_model_report(spark, root):
+    """Held-out RMSE of the RSVP model next to the training-mean baseline."""
+    path = work_folder(spark, "event-rsvp-report")
+    models.event_rsvp_model(*_r(spark, root, "events_raw", "groups_raw", "venues_raw"),
+                            model_path=path).count()
+    return spark.read.json(f"{path}/metrics")
+
+
+def member_status_classifier_report(spark, root):
+    return evaluation.member_status_report(*_r(spark, root, "members_raw", "groups_raw"), AS_OF)
+
+
+def topic_interest_factorization_recall(spark, root):
+    return evaluation.topic_recall_report(*_r(spark, root, "members_topics_raw"))
+
+
+def group_growth_forecast_backtest(spark, root):
+    return evaluation.growth_backtest_report(*_r(spark, root, "members_raw"))

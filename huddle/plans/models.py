@@ -146,7 +146,8 @@ def membership_features(members: DataFrame, groups: DataFrame, as_of: dt.date |
 
 def member_status_classifier(members: DataFrame, groups: DataFrame,
                              as_of: dt.date | str = "2018-01-01", holdout: float = 0.2,
-                             model_path: str | None = None) -> DataFrame:
+                             model_path: str | None = None,
+                             with_label: bool = False) -> DataFrame:
     """Logistic regression for "is this membership active".
 
     A membership counts as active when its status, trimmed and lower-cased, is
@@ -173,7 +174,8 @@ def member_status_classifier(members: DataFrame, groups: DataFrame,
     return scored.select(
         "member_id", "group_id",
         vector_to_array("probability")[1].alias("probability_active"),
-        (F.col("prediction") == 1.0).alias("predicted_active"), "held_out")
+        (F.col("prediction") == 1.0).alias("predicted_active"), "held_out",
+        *(["label"] if with_label else []))
 
 
 def dense_index(ids: DataFrame, col: str, buckets: int = 1024) -> DataFrame:
@@ -193,23 +195,31 @@ def dense_index(ids: DataFrame, col: str, buckets: int = 1024) -> DataFrame:
         col, (F.col("_off") + F.col("_r") - 1).cast("int").alias(f"{col}_idx"))
 
 
-def topic_interest_factorization(member_topics: DataFrame, rank: int = 16, k: int = 10,
-                                 model_path: str | None = None) -> DataFrame:
+def distinct_interests(member_topics: DataFrame) -> DataFrame:
+    return member_topics.where(F.col("member_id").isNotNull() & F.col("topic_id").isNotNull()) \
+        .select("member_id", "topic_id").distinct()
+
+
+def topic_interest_factorization(member_topics: DataFrame, rank: int = 2, k: int = 10,
+                                 model_path: str | None = None, reg: float = 1.0,
+                                 alpha: float = 200.0, max_iter: int = 10) -> DataFrame:
     """Implicit-feedback ALS on member interests; top ``k`` unseen topics per member.
 
-    Ids are mapped to dense integers for ALS and back. Each member is asked
+    The defaults (few factors, strong regularisation, high confidence weight)
+    gave the best held-out recall on the interest tables; see
+    ``evaluation.topic_recall_report``. Ids are mapped to dense integers for
+    ALS and back. Each member is asked
     for ``k`` plus the largest interest count of any member, so that after
     removing seen topics every member still has ``k`` candidates when that
     many exist. Returns member_id, position, topic_id, score.
     """
-    it = member_topics.where(F.col("member_id").isNotNull() & F.col("topic_id").isNotNull()) \
-        .select("member_id", "topic_id").distinct()
+    it = distinct_interests(member_topics)
     mi = dense_index(it, "member_id")
     ti = dense_index(it, "topic_id")
     r = it.join(mi, "member_id").join(ti, "topic_id").select(
         "member_id_idx", "topic_id_idx", F.lit(1.0).alias("rating"))
     als = ALS(userCol="member_id_idx", itemCol="topic_id_idx", ratingCol="rating",
-              implicitPrefs=True, rank=rank, maxIter=10, regParam=0.05, alpha=10.0,
+              implicitPrefs=True, rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha,
               coldStartStrategy="drop", seed=11)
     model = als.fit(r)
     if model_path:
@@ -229,28 +239,33 @@ def topic_interest_factorization(member_topics: DataFrame, rank: int = 16, k: in
         "member_id", "position", "topic_id", "score")
 
 
-def group_growth_forecast(members: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
-    """Forecast each group's new memberships for the next ``horizon`` months.
-
-    A membership is a distinct (member, group) pair, counted in the month of
-    its earliest ``joined``. For each group the last ``history`` months up to
-    the latest month in the data (missing months as 0) are fitted with a
-    least-squares line, computed from grouped sums; forecasts are clipped at 0.
-    Returns group_id, month, forecast_joins, fitted_months.
-    """
+def monthly_joins_per_group(members: DataFrame) -> DataFrame:
+    """(group_id, month, joins): distinct memberships by the month of their
+    earliest ``joined``."""
     pairs = members.where(F.col("member_id").isNotNull() & F.col("group_id").isNotNull()
                           & F.col("joined").isNotNull()) \
         .groupBy("member_id", "group_id").agg(F.min("joined").alias("joined"))
-    monthly = pairs.groupBy("group_id", F.trunc(F.to_date("joined"), "month").alias("month")) \
+    return pairs.groupBy("group_id", F.trunc(F.to_date("joined"), "month").alias("month")) \
         .agg(F.count(F.lit(1)).alias("joins"))
-    last = monthly.agg(F.max("month")).scalar()
-    first = monthly.groupBy("group_id").agg(F.min("month").alias("first"))
-    start = F.greatest(F.col("first"), F.add_months(last, -(history - 1)))
-    grid = first.select("group_id", F.explode(F.sequence(start, last, F.expr("interval 1 month")))
-                        .alias("month"))
-    series = grid.join(monthly, ["group_id", "month"], "left").select(
-        "group_id", "month", F.coalesce("joins", F.lit(0)).cast("double").alias("y"),
-        F.months_between("month", last).cast("double").alias("x"))
+
+
+def dense_monthly(joins: DataFrame, start: Column, end: Column) -> DataFrame:
+    """(group_id, month, y) for every month from ``start`` (or the group's first
+    month, if later) to ``end``, missing months as 0."""
+    first = joins.groupBy("group_id").agg(F.min("month").alias("first")) \
+        .where(F.col("first") <= end)
+    grid = first.select("group_id", F.explode(F.sequence(
+        F.greatest(F.col("first"), start), end, F.expr("interval 1 month"))).alias("month"))
+    return grid.join(joins, ["group_id", "month"], "left").select(
+        "group_id", "month", F.coalesce("joins", F.lit(0)).cast("double").alias("y"))
+
+
+def trend_forecast(joins: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+    """Least-squares line over each group's last ``history`` months (up to the
+    latest month in ``joins``), extended ``horizon`` months and clipped at 0."""
+    last = joins.agg(F.max("month")).scalar()
+    series = dense_monthly(joins, F.add_months(last, -(history - 1)), last) \
+        .withColumn("x", F.months_between("month", last).cast("double"))
     s = series.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
@@ -265,3 +280,15 @@ def group_growth_forecast(members: DataFrame, horizon: int = 3, history: int = 1
         "group_id", F.add_months(last, F.col("h")).alias("month"),
         F.greatest(F.lit(0.0), F.col("a") + F.col("b") * F.col("h")).alias("forecast_joins"),
         F.col("n").cast("int").alias("fitted_months"))
+
+
+def group_growth_forecast(members: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+    """Forecast each group's new memberships for the next ``horizon`` months.
+
+    A membership is a distinct (member, group) pair, counted in the month of
+    its earliest ``joined``. For each group the last ``history`` months up to
+    the latest month in the data (missing months as 0) are fitted with a
+    least-squares line, computed from grouped sums; forecasts are clipped at 0.
+    Returns group_id, month, forecast_joins, fitted_months.
+    """
+    return trend_forecast(monthly_joins_per_group(members), horizon, history)
