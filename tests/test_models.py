@@ -41,3 +41,17 @@ def test_topic_recommendations_are_unseen(spark):
     for r in recs:
         per.setdefault(r["member_id"], []).append(r["position"])
     assert all(sorted(p) == list(range(1, len(p) + 1)) and len(p) <= 2 for p in per.values())
+
+
+def test_backtest_scores_a_perfect_trend(spark):
+    from huddle.plans import evaluation
+    # Made-up joins growing by exactly 2 per month for a year.
+    rows, mid = [], 0
+    for month in range(1, 13):
+        for _ in range(2 * month):
+            mid += 1
+            rows.append((mid, 7, dt.datetime(2017, month, 9)))
+    df = spark.createDataFrame(rows, "member_id bigint, group_id bigint, joined timestamp_ntz")
+    r = evaluation.growth_backtest_report(df).first()
+    assert r["group_months"] == 3
+    assert abs(r["trend_mae"]) < 1e-9 and abs(r["last_value_mae"] - 4.0) < 1e-9
