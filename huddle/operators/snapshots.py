@@ -86,7 +86,7 @@ class VersionedTable:
         return self.state(run_id)[2]
 
     def commit_with(self, run_id: str, write: Callable[[str], None],
-                    mode: str = "replace") -> bool:
+                    mode: str = "replace", folder: str | None = None) -> bool:
         """Call ``write(folder)`` for a fresh folder, then record it in the log.
 
         ``mode='replace'`` makes the folder the whole new version;
@@ -98,7 +98,7 @@ class VersionedTable:
         if done:
             return False
         seq = 0 if last_seq is None else last_seq + 1
-        out = f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
+        out = folder or self.new_folder(run_id)
         write(out)
         entry = self.spark.createDataFrame(
             [(seq, run_id, out, dt.datetime.now(dt.UTC).replace(tzinfo=None), mode)],
@@ -106,6 +106,14 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 
+    def new_folder(self, run_id: str) -> str:
+        """A folder no earlier attempt can have used, for data of ``run_id``."""
+        return f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
+
+    def record(self, run_id: str, folder: str, mode: str = "replace") -> bool:
+        """Log ``folder``, already written by this run, as a version."""
+        return self.commit_with(run_id, lambda _: None, mode, folder=folder)
+
     def commit(self, df: DataFrame, run_id: str, mode: str = "replace") -> bool:
         """Write ``df`` as Parquet (cast to the declared schema, if any)."""
         if self.schema is not None:
