@@ -11,9 +11,9 @@ def build_session(master: str | None = None, app_name: str = "huddle",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or get) a session with adaptive execution and UTC time.
 
-    On a cluster leave ``master`` unset and let ``spark-submit`` decide; size
-    ``shuffle_partitions`` so that one partition stays near 128-256 MB of
-    shuffle data at the target volume (adaptive execution coalesces the rest).
+    On a cluster leave ``master`` unset and let ``spark-submit`` decide, and
+    pass ``extra=sizing(input_bytes, cores)`` so that shuffle partitions stay
+    near 256 MB at the target volume (adaptive execution coalesces the rest).
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +38,29 @@ def build_session(master: str | None = None, app_name: str = "huddle",
     return b.getOrCreate()
 
 
+def sizing(input_bytes: int, executors_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a job reading ``input_bytes`` on ``executors_cores`` cores.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (at least two waves of the cores) and adaptive execution merges
+    the small ones; a 100 TB input starts at the cap of 100,000 partitions
+    instead of Spark's default 200 partitions of 500 GB each. Scan
+    splits follow the same size, and adaptive skew handling splits any
+    shuffle partition five times over the median.
+    """
+    # Shuffles usually move far less than the scanned bytes (projections,
+    # filters, partial aggregation), and map-output bookkeeping grows with
+    # maps x reducers, so the count is capped at 100,000.
+    parts = min(100_000, max(2 * executors_cores, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
