@@ -46,6 +46,46 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
     return labels.select(F.col("r").alias(right), F.col("c").alias("component"))
 
 
+def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Connected components of an undirected graph by alternating large-star
+    and small-star steps (Kiveris et al., 2014).
+
+    ``edges`` holds (src, dst) pairs of comparable vertex ids. Each step is one
+    grouped minimum (partially aggregated, so a vertex of huge degree is
+    combined inside each task), one join and one distinct; the number of
+    rounds grows with the logarithm of the graph size rather than with its
+    diameter, so long chains do not mean long runs. Returns (id, component)
+    where component is the smallest vertex id of the component.
+    """
+    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")) \
+        .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+    e = _cut(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    for _ in range(max_rounds):
+        # Large star: every larger neighbour of u is linked to u's smallest
+        # neighbourhood member.
+        m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = e.where(F.col("v") > F.col("u")).join(m, "u") \
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.union(large.select(F.col("v").alias("u"), F.col("u").alias("v"))) \
+            .where(F.col("u") != F.col("v")).distinct()
+        # Small star: u and its smaller neighbours are linked to the smallest
+        # of them.
+        sm = large.where(F.col("v") <= F.col("u")).groupBy("u").agg(F.min("v").alias("m"))
+        small = large.where(F.col("v") <= F.col("u")).join(sm, "u") \
+            .select(F.col("v").alias("a"), F.col("m").alias("b")) \
+            .union(sm.select(F.col("u").alias("a"), F.col("m").alias("b")))
+        small = small.where(F.col("a") != F.col("b"))
+        nxt = small.select(F.col("a").alias("u"), F.col("b").alias("v")) \
+            .union(small.select(F.col("b").alias("u"), F.col("a").alias("v"))).distinct()
+        nxt = _cut(nxt)
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        e = nxt
+        if changed == 0:
+            break
+    labels = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    return labels.select(F.col("u").alias("id"), "component")
+
+
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       tol: float = 1e-10, max_iter: int = 200, check_every: int = 5) -> DataFrame:
     """PageRank on a weighted undirected graph.

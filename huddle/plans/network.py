@@ -105,11 +105,21 @@ def interest_alignment(member_topics: DataFrame, links: DataFrame, members: Data
 
 
 def group_member_components(members: DataFrame) -> DataFrame:
-    """Groups labelled by the smallest group id reachable through shared members."""
+    """Groups labelled by the smallest group id reachable through shared members.
+
+    Members and groups become vertices of one graph (group ``g`` as ``2g``,
+    member ``m`` as ``2m + 1``, so the two id spaces cannot collide), whose
+    components come from the star-contraction algorithm; each component is
+    then labelled by its smallest group.
+    """
     m = memberships(members)
-    comp = graph.bipartite_components(m, "member_id", "group_id")
-    size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_groups"))
-    return comp.join(size, "component").select("group_id", "component", "component_groups")
+    edges = m.select((F.col("group_id") * 2).alias("src"), (F.col("member_id") * 2 + 1).alias("dst"))
+    comp = graph.star_components(edges)
+    groups = comp.where(F.col("id") % 2 == 0).select(
+        (F.col("id") / 2).cast("bigint").alias("group_id"), F.col("component").alias("_c"))
+    label = groups.groupBy("_c").agg(F.min("group_id").alias("component"),
+                                     F.count(F.lit(1)).alias("component_groups"))
+    return groups.join(label, "_c").select("group_id", "component", "component_groups")
 
 
 def group_influence_rank(members: DataFrame) -> DataFrame:

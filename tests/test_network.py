@@ -101,3 +101,13 @@ def test_global_positions_and_ranks(spark):
     ranks = {r["id"]: r["rank"] for r in global_rank(df, "v", ranges=5).collect()}
     for i, v in vals:
         assert ranks[i] == 1 + sum(1 for _, w in vals if w > v)
+
+
+def test_star_components_on_a_long_chain(spark):
+    from huddle.operators.graph import star_components
+    # A made-up path of 200 vertices plus a separate pair: rounds must not
+    # grow with the path length for the labels to come out right.
+    edges = [(i, i + 1) for i in range(200)] + [(1000, 1001)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r[0]: r[1] for r in star_components(df).collect()}
+    assert got == {**{i: 0 for i in range(201)}, 1000: 1000, 1001: 1000}
