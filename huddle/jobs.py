@@ -1,6 +1,10 @@
 """Ready-to-run jobs: each takes a session and the folder of raw Parquet
 tables and returns its result as a DataFrame.
 
+Each job reads only the raw tables it needs (Catalyst then prunes their
+columns and pushes filters into the scans) and hands them to the function of
+the same name in ``huddle.plans``, whose docstring states what it computes.
+
 Jobs that write (upserts, refreshes, models) put their output in a fresh
 folder below the shared checkpoint folder named by ``spark.checkpoint.dir``.
 """

@@ -58,6 +58,8 @@ def bio_length_vs_groups(members: DataFrame) -> DataFrame:
 
 
 def category_event_summary(events: DataFrame, groups: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per group category: events, premium events, potential revenue (exact) and
+    mean engagement rate, over the event analytics batch."""
     b = M.events_analytics(events, groups, venues)
     return b.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("events"),
@@ -107,6 +109,8 @@ def topic_popularity_groups(links: DataFrame, groups: DataFrame, topics: DataFra
 
 
 def top_groups_per_city(groups: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` largest groups (largest ``members`` over their rows) in each
+    normalised city; a group listed under several spellings counts in each city."""
     g = groups.where(F.col("group_id").isNotNull())
     sizes = g.where(F.col("members").isNotNull()).groupBy("group_id").agg(
         F.max("members").alias("size"))
@@ -128,6 +132,8 @@ def latest_event_rows(events: DataFrame) -> DataFrame:
 
 
 def monthly_events_by_category(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """Events and maybe-RSVPs per calendar month and category, from each
+    event's newest version, for trend charts."""
     e = events.where(F.col("event_id").isNotNull()).select(
         "event_id", "updated", "maybe_rsvp_count", "event_time", "group_id")
     latest = dedup(e, ["event_id"], [F.col("updated").desc_nulls_last(),
@@ -143,6 +149,7 @@ def monthly_events_by_category(events: DataFrame, groups: DataFrame) -> DataFram
 
 
 def member_group_count_histogram(members: DataFrame) -> DataFrame:
+    """How many members belong to 0, 1, 2, ... distinct groups."""
     per_member = members.where(F.col("member_id").isNotNull()).select(
         "member_id", "group_id").distinct().groupBy("member_id").agg(
         F.count("group_id").alias("n_groups"))
@@ -151,6 +158,7 @@ def member_group_count_histogram(members: DataFrame) -> DataFrame:
 
 
 def organizer_portfolio(groups: DataFrame) -> DataFrame:
+    """Per organizer: groups run, their combined size and the categories covered."""
     g = groups.where(F.col("group_id").isNotNull())
     sizes = group_sizes(groups)
     runs = g.where(F.col("organizer_member_id").isNotNull())
@@ -181,6 +189,8 @@ def stale_event_copies(events: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def city_name_variants(members: DataFrame, groups: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per normalised city: distinct raw spellings, raw rows and the tables it
+    appears in, to plan name normalisation."""
     def spellings(df: DataFrame, source: str) -> DataFrame:
         return df.groupBy("city").agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(source).alias("source"), "city", "rows")
@@ -207,6 +217,8 @@ def row_fingerprint(df: DataFrame):
 
 
 def latest_event_version(events: DataFrame) -> DataFrame:
+    """Each event's newest row by update time (then most maybe-RSVPs) and the
+    number of distinct versions received for it."""
     e = events.where(F.col("event_id").isNotNull())
     versions = e.select("event_id", row_fingerprint(e).alias("fp")).distinct() \
         .groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
@@ -217,6 +229,8 @@ def latest_event_version(events: DataFrame) -> DataFrame:
 
 
 def event_status_summary(events: DataFrame) -> DataFrame:
+    """Events and raw rows per status, trimmed and lower-cased so that spellings
+    of one status count together."""
     s = events.select(F.lower(X.trim_spaces("event_status")).alias("status"), "event_id")
     per = s.groupBy("status", "event_id").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy("status").agg(
@@ -225,6 +239,8 @@ def event_status_summary(events: DataFrame) -> DataFrame:
 
 
 def group_member_recency(members: DataFrame) -> DataFrame:
+    """Per group: memberships (latest row per member), exactly-active ones, and
+    the mean number of days from joining to the last visit."""
     m = members.where(F.col("group_id").isNotNull() & F.col("member_id").isNotNull()).select(
         "member_id", "group_id", "joined", "visited", "member_status")
     pairs = dedup_latest(m, ["member_id", "group_id"], "joined")
@@ -236,6 +252,8 @@ def group_member_recency(members: DataFrame) -> DataFrame:
 
 
 def venue_concentration_by_city(events: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per venue city: events, venues used and the busiest venue's share of the
+    events, to show where a few venues carry a city."""
     pairs = events.where(F.col("event_id").isNotNull() & F.col("venue_id").isNotNull()) \
         .select("event_id", "venue_id").distinct()
     vc = venues.where(F.col("venue_id").isNotNull()).select(
@@ -253,6 +271,8 @@ def venue_concentration_by_city(events: DataFrame, venues: DataFrame) -> DataFra
 
 
 def premium_revenue_by_group(events: DataFrame) -> DataFrame:
+    """Per group: paid events, potential revenue and mean fee, from each
+    event's newest version (exact decimals)."""
     latest = latest_event_rows(events.select(
         "event_id", "updated", "maybe_rsvp_count", "group_id", "fee_amount"))
     paid = latest.where(F.col("group_id").isNotNull() & (F.col("fee_amount") > 0))
