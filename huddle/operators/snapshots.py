@@ -86,39 +86,45 @@ class VersionedTable:
         return self.state(run_id)[2]
 
     def commit_with(self, run_id: str, write: Callable[[str], None],
-                    mode: str = "replace", folder: str | None = None) -> bool:
+                    mode: str = "replace", folder: str | None = None,
+                    seq: int | None = None) -> str | None:
         """Call ``write(folder)`` for a fresh folder, then record it in the log.
 
         ``mode='replace'`` makes the folder the whole new version;
         ``mode='append'`` adds it to the current version, so appending never
         rewrites rows already stored. Returns False, writing nothing, if
-        ``run_id`` is already committed.
+        ``run_id`` is already committed. Returns the folder, or None when the
+        run was already committed. A caller that has just read the log may
+        pass the next ``seq`` to skip reading it again.
         """
-        last_seq, _, done = self.state(run_id)
-        if done:
-            return False
-        seq = 0 if last_seq is None else last_seq + 1
+        if seq is None:
+            last_seq, _, done = self.state(run_id)
+            if done:
+                return None
+            seq = 0 if last_seq is None else last_seq + 1
         out = folder or self.new_folder(run_id)
         write(out)
         entry = self.spark.createDataFrame(
             [(seq, run_id, out, dt.datetime.now(dt.UTC).replace(tzinfo=None), mode)],
             COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return True
+        return out
 
     def new_folder(self, run_id: str) -> str:
         """A folder no earlier attempt can have used, for data of ``run_id``."""
         return f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
 
-    def record(self, run_id: str, folder: str, mode: str = "replace") -> bool:
+    def record(self, run_id: str, folder: str, mode: str = "replace") -> str | None:
         """Log ``folder``, already written by this run, as a version."""
         return self.commit_with(run_id, lambda _: None, mode, folder=folder)
 
-    def commit(self, df: DataFrame, run_id: str, mode: str = "replace") -> bool:
+    def commit(self, df: DataFrame, run_id: str, mode: str = "replace",
+               seq: int | None = None) -> str | None:
         """Write ``df`` as Parquet (cast to the declared schema, if any)."""
         if self.schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return self.commit_with(run_id, lambda p: df.write.mode("errorifexists").parquet(p), mode)
+        return self.commit_with(run_id, lambda p: df.write.mode("errorifexists").parquet(p),
+                                mode, seq=seq)
 
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)

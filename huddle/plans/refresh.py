@@ -70,15 +70,15 @@ def upsert_into(store: MartStore, batch: DataFrame, run_id: str, now: Column,
     A run id already committed is skipped. Returns the mart afterwards.
     """
     spec: MartSpec = store.spec
-    _, paths, done = store.state(run_id)
+    last_seq, paths, done = store.state(run_id)
     if done:
         return store.current(paths)
     if drop_nulls:
         batch = drop_null_keys(batch, spec.key)
     batch = conform(batch, spec.batch_schema, spec.table.length_limits())
     merged = upsert(store.current(paths), batch, spec.key, spec.update_cols, now)
-    store.commit(merged, run_id)
-    return store.current()
+    folder = store.commit(merged, run_id, seq=0 if last_seq is None else last_seq + 1)
+    return store.current([folder])
 
 
 def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,
