@@ -5,5 +5,3 @@ CSV, cleaned, deduplicated, sampled and aggregated into marts that are kept
 current by keyed upserts, in batch or with Structured Streaming, and exported
 as compressed CSV.
 """
-
-__all__ = ["schemas"]

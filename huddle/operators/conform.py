@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def decimal_limit(dtype: T.DecimalType) -> float:
-    """The smallest absolute value that no longer fits ``dtype``."""
-    return 10.0 ** (dtype.precision - dtype.scale)
-
-
 def _decimal_fits(c: Column, dtype: T.DecimalType) -> Column:
     # An integer literal keeps the comparison exact; a decimal(38,0) literal
     # would make Spark round the value to 0 places before comparing.

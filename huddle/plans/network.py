@@ -93,8 +93,10 @@ def interest_alignment(member_topics: DataFrame, links: DataFrame, members: Data
         .select("member_id", "group_id").distinct()
     # Only (member, topic) pairs that are interests matter: join the member's
     # interests to their groups' topics on both keys, never expanding all of
-    # a group's topics for every member.
-    covered = it.join(mg, "member_id").join(gt, ["group_id", "topic_id"], "left_semi") \
+    # a group's topics for every member. A member with very many interests
+    # and groups is spread over tasks by the salted join.
+    covered = salted_join(it, mg, "member_id", "topic_id") \
+        .join(gt, ["group_id", "topic_id"], "left_semi") \
         .select("member_id", "topic_id").distinct() \
         .groupBy("member_id").agg(F.count(F.lit(1)).alias("covered"))
     total = it.groupBy("member_id").agg(F.count(F.lit(1)).alias("interests"))
