@@ -334,3 +334,7 @@ def topic_interest_factorization_recall(spark, root):
 
 def group_growth_forecast_backtest(spark, root):
     return evaluation.growth_backtest_report(*_r(spark, root, "members_raw"))
+
+
+def topic_communities_modularity(spark, root):
+    return evaluation.topic_communities_modularity(*_r(spark, root, "groups_topics_raw"))

@@ -14,9 +14,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huddle.operators.pairs import co_occurrence_counts
 from huddle.operators.ranking import global_row_number
 from huddle.operators.sampling import unit_hash
-from huddle.plans import models
+from huddle.plans import models, network
 
 
 def member_status_report(members: DataFrame, groups: DataFrame,
@@ -91,3 +92,29 @@ def growth_backtest_report(members: DataFrame, horizon: int = 3, history: int =
         F.count(F.lit(1)).alias("group_months"),
         F.avg(F.abs(F.col("forecast_joins") - F.col("y"))).alias("trend_mae"),
         F.avg(F.abs(F.col("last_y") - F.col("y"))).alias("last_value_mae"))
+
+
+def topic_communities_modularity(links: DataFrame) -> DataFrame:
+    """Weighted modularity of the label-propagation topic communities.
+
+    Q = sum over communities of (inner weight / total weight) minus (community
+    degree / twice the total weight) squared; one community for everything
+    scores 0, so a positive Q means the communities follow the co-occurrence
+    structure. Computed from grouped sums over the edge list.
+    """
+    gt = network.group_topics(links)
+    c = co_occurrence_counts(gt, "group_id", "topic_id")
+    comm = network.topic_communities(links).select("topic_id", "community")
+    a = comm.select(F.col("topic_id").alias("topic_id_1"), F.col("community").alias("c1"))
+    b = comm.select(F.col("topic_id").alias("topic_id_2"), F.col("community").alias("c2"))
+    e = c.join(a, "topic_id_1").join(b, "topic_id_2")
+    m = e.agg(F.sum("n")).scalar()
+    inner = e.where(F.col("c1") == F.col("c2")).groupBy(F.col("c1").alias("community")) \
+        .agg(F.sum("n").alias("inner"))
+    ends = e.select(F.col("c1").alias("community"), "n") \
+        .unionByName(e.select(F.col("c2").alias("community"), "n"))
+    degree = ends.groupBy("community").agg(F.sum("n").alias("degree"))
+    per = degree.join(inner, "community", "left").select(
+        (F.coalesce("inner", F.lit(0)) / m - (F.col("degree") / (2 * m)) ** 2).alias("q"))
+    return per.agg(F.count(F.lit(1)).alias("communities_with_links"),
+                   F.sum("q").alias("modularity"))

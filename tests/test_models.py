@@ -55,3 +55,13 @@ def test_backtest_scores_a_perfect_trend(spark):
     r = evaluation.growth_backtest_report(df).first()
     assert r["group_months"] == 3
     assert abs(r["trend_mae"]) < 1e-9 and abs(r["last_value_mae"] - 4.0) < 1e-9
+
+
+def test_modularity_of_two_equal_cliques(spark):
+    from huddle.plans import evaluation
+    # Made-up links: two separate, equal cliques of topics.
+    links = [(g, t) for g in (1, 2, 3) for t in (10, 11, 12)] + \
+            [(g, t) for g in (4, 5, 6) for t in (20, 21, 22)]
+    df = spark.createDataFrame(links, "group_id bigint, topic_id bigint")
+    r = evaluation.topic_communities_modularity(df).first()
+    assert r["communities_with_links"] == 2 and abs(r["modularity"] - 0.5) < 1e-12
