@@ -151,3 +151,34 @@ def test_near_duplicates_match_brute_force(spark, sf):
                 want[k] = max(want.get(k, 0), j)
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_pagerank_matches_power_iteration(spark, sf):
+    import numpy as np
+    got = {r[0]: (r[1], r[2]) for r in jobs.group_influence_rank(spark, sf).collect()}
+    con = duckdb.connect()
+    m = con.execute(f"SELECT DISTINCT member_id, group_id FROM "
+                    f"read_parquet('{sf}/members_raw.parquet') "
+                    f"WHERE member_id IS NOT NULL AND group_id IS NOT NULL").fetchall()
+    nodes = sorted({g for _, g in m})
+    idx = {g: i for i, g in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    by_member = defaultdict(list)
+    for mid, g in m:
+        by_member[mid].append(idx[g])
+    for gs in by_member.values():
+        for a, b in itertools.permutations(gs, 2):
+            w[a, b] += 1
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        r = 0.15 / n + 0.85 * (r @ p + r[out == 0].sum() / n)
+    assert set(got) == set(nodes)
+    for g in nodes:
+        assert abs(got[g][0] - r[idx[g]]) < 1e-9
+    ordered = sorted(got.items(), key=lambda kv: kv[1][1])
+    assert [pos for _, (_, pos) in ordered] == list(range(1, n + 1))
+    for (ga, (ra, _)), (gb, (rb, _)) in zip(ordered, ordered[1:]):
+        assert ra > rb or (ra == rb and ga < gb)
