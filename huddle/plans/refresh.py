@@ -93,6 +93,11 @@ def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,
     once (``as_of``, default UTC now) for every mart. With
     ``keyed_sample=False`` batches are Bernoulli samples instead, frozen in
     the checkpoint folder so the upsert's passes all see the same rows.
+
+    Each mart commits on its own. If one upsert fails, the others still
+    commit and the error is raised; retrying the same run id skips the marts
+    already done and redoes only the failed one, drawing the same keyed
+    sample.
     """
     as_of = as_of or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     today, now = X.run_clock(as_of)
