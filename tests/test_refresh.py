@@ -45,3 +45,24 @@ def test_random_sampling_refresh(spark, data_dir, scratch):
     n = out["dim_members"].count()
     full = build_batches(raw, T1.date())["dim_members"].count()
     assert 0 < n < full
+
+
+def test_failed_mart_does_not_block_the_others(spark, data_dir, scratch):
+    import pytest
+
+    from huddle.operators.snapshots import MartStore
+    # The odd tables hold venue ids with two summary rows, which the venue
+    # mart refuses; the other five marts still commit, and a retry of the
+    # same run skips them.
+    raw = RawTables.load(spark, os.path.join(data_dir, "odd"))
+    root = os.path.join(scratch, "marts")
+    with pytest.raises(Exception, match="repeated key"):
+        refresh(spark, raw, root, "r1", T1)
+    stores = {n: MartStore(spark, root, s) for n, s in MARTS.items()}
+    assert not stores["agg_venue_geomarketing"].exists()
+    done = {n: st.state("r1") for n, st in stores.items() if n != "agg_venue_geomarketing"}
+    assert all(d[2] for d in done.values())
+    with pytest.raises(Exception, match="repeated key"):
+        refresh(spark, raw, root, "r1", T1)
+    again = {n: stores[n].state("r1") for n in done}
+    assert again == done
