@@ -66,3 +66,17 @@ def test_failed_mart_does_not_block_the_others(spark, data_dir, scratch):
         refresh(spark, raw, root, "r1", T1)
     again = {n: stores[n].state("r1") for n in done}
     assert again == done
+
+
+def test_export_all_marts_and_list_them(spark, data_dir, scratch):
+    from huddle.sources import files
+    raw = RawTables.load(spark, os.path.join(data_dir, "sf0.001"))
+    marts = refresh(spark, raw, os.path.join(scratch, "m"), "r1", T1)
+    base = os.path.join(scratch, "export")
+    paths = files.export_marts(marts, base, run_id="e1")
+    assert set(paths) == set(MARTS)
+    for name, df in marts.items():
+        back = files.read_export(spark, f"{base}/{name}", MARTS[name].schema)
+        assert back.count() == df.count()
+    listed = files.list_files(spark, base).collect()
+    assert len({os.path.dirname(r["path"]) for r in listed}) >= len(MARTS)
