@@ -26,7 +26,7 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED = 1, 4
 #: A task forgets its segments when it has seen this many, to bound its memory.
-SEGMENTS_KEPT = 600_000
+SEGMENTS_KEPT = 450_000
 SEGMENT = re.compile(" *[^ ]+| +")
 ENCODED = "struct<ids:array<int>,parity:boolean,restored:boolean>"
 
