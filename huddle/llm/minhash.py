@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.components import components
@@ -24,6 +24,10 @@ from huddle.llm.texts import as_bytes, by_block, stored
 
 SHINGLE = 5
 SIMILARITY = 75
+#: Hubs of a bucket, comparisons of a unit with hubs in each turn, and turns.
+HUBS = 4
+TRIES = 4
+TURNS = 3
 SIGNED = [("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("bands", pa.list_(pa.int64()))]
 SIGNED_SQL = "n_shingles:long,fingerprint:binary,bands:array<long>"
 
@@ -91,50 +95,91 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.withColumn("_similar", similar("_left", "_right")).where("_similar").select("a", "b")
 
 
-def similar_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame], min_shared: int = 1) -> DataFrame:
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each unit with ``TRIES`` of the ``HUBS`` members that every one of
+    its buckets names as hubs; another ``turn`` names others."""
+    draw = F.xxhash64("unit", "bucket", F.lit(turn))
+    hubs = members.groupBy("bucket", F.pmod(draw, F.lit(HUBS))).agg(
+        F.min_by("unit", draw).alias("hub"), F.min_by("component", draw).alias("_of"))
+    order = Window.partitionBy("unit").orderBy(F.desc("n"), F.xxhash64("hub"))
+    best = members.join(hubs.select("bucket", "hub", "_of"), "bucket").where("component != _of") \
+        .groupBy("unit", "hub").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= TRIES)
+    return best.select(F.greatest("unit", "hub").alias("a"), F.least("unit", "hub").alias("b")).distinct()
+
+
+def _rare_pairs(units: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair of ``units`` (unit, component) that may be similar enough and
+    lies in two components.
+
+    Two sets with a large overlap must share one of their rarest shingles: with
+    an overlap of at least t out of n, not all common shingles fit into the last
+    t - 1 places by rarity. Texts that have only a widespread passage in common
+    therefore never meet.
+    """
+    def make():
+        signer = Signer(1, 1)
+        return lambda column: pa.array([signer.shingles(t.lower().split()).view(np.int64) for t in as_bytes(column)], pa.list_(pa.int64()))
+
+    own = stored(texts.join(units.select("unit"), "unit").withColumn("_own", by_block(make, "array<long>")("text"))
+                 .select("unit", F.size("_own").alias("n"), F.explode("_own").alias("shingle")), "minhash")
+    spread = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    per_unit = Window.partitionBy("unit")
+    # Shingles without a second owner come first; they need no row of their own.
+    place = F.col("n") - F.count(F.lit(1)).over(per_unit) + F.row_number().over(per_unit.orderBy("spread", "shingle"))
+    rare = stored(own.join(spread, "shingle").withColumn("place", place)
+                  .where(f"place <= n - ceil({SIMILARITY} * n / 100) + 1")
+                  .join(units, "unit").select("shingle", "unit", "n", "component", "place"), "minhash")
+    left, right = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("unit", "n", "component", "place")])
+                   for side in "ab")
+    overlap = f"ceil({SIMILARITY} * (n_a + n_b) / {100 + SIMILARITY})"
+    return left.join(right, "shingle").where(
+        "unit_a < unit_b and component_a != component_b"
+        f" and place_a <= n_a - {overlap} + 1 and place_b <= n_b - {overlap} + 1") \
+        .select(F.col("unit_a").alias("a"), F.col("unit_b").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the buckets that still hold units of several components."""
+    labelled = members.select("unit", "bucket").join(groups.withColumnRenamed("vertex", "unit"), "unit", "left") \
+        .withColumn("component", F.coalesce("component", "unit"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")) \
+        .where("_low != _high").select("bucket")
+    return stored(labelled.join(split, "bucket"), "minhash")
+
+
+def similar_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of units linked by a Jaccard similarity of ``SIMILARITY`` % or more.
 
-    ``units`` is a stored table of (unit, n_shingles, fingerprint, bands) with
+    ``units`` is a stored table of (unit, fingerprint, bands, n_shingles) with
     distinct longs as units; ``texts_of`` returns (unit, text) for given units.
     Returns (fingerprint, component) for the shingle sets that occur in a
     component of several units; the component is its lowest unit.
 
-    Units with equal sets go on as one. In each band's bucket, members are
-    first compared with the lowest one, each with the partner it shares most
-    buckets with; that joins a large group of near copies with one comparison
-    for each member. Afterwards only pairs that share ``min_shared`` buckets and
-    are not connected yet are compared, so no link between components is missed
-    and none is looked for inside them.
+    Units with equal sets go on as one. Comparing all members of a bucket with
+    each other would cost the square of its size, so units are first compared
+    with a few hubs, in ``TURNS`` turns; that joins nearly all of a large group
+    of near copies. What then still shares a bucket across components is
+    compared completely, by its rarest shingles.
     """
     sets = units.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("unit").alias("first"), F.max("unit").alias("last"))
-    firsts = units.select("unit", "n_shingles", "fingerprint", "bands").join(
+    firsts = units.select("unit", "fingerprint", "bands").join(
         sets.select("fingerprint", F.col("first").alias("unit")), ["fingerprint", "unit"])
-    buckets = firsts.select("unit", "n_shingles", F.explode("bands").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("unit").alias("leader"), F.max("unit").alias("_last")) \
-        .where("leader != _last").drop("_last")
-    members = stored(buckets.join(crowded, "bucket"), "minhash")
-    texts = stored(texts_of(members.select("unit").distinct()), "minhash")
-
-    nearest = members.where("unit != leader").groupBy("unit", "leader").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("unit").agg(F.max(F.struct("n", "leader")).alias("best"))
-    links = stored(_confirmed(nearest.select(F.col("unit").alias("a"), F.col("best.leader").alias("b")), texts), "minhash")
-    groups = components(links)
-
-    labelled = members.drop("leader").join(groups.withColumnRenamed("vertex", "unit"), "unit", "left") \
-        .withColumn("component", F.coalesce("component", "unit"))
-    apart = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")) \
+    buckets = firsts.select("unit", F.explode("bands").alias("bucket"))
+    crowded = buckets.groupBy("bucket").agg(F.min("unit").alias("_low"), F.max("unit").alias("_high")) \
         .where("_low != _high").select("bucket")
-    rest = stored(labelled.join(apart, "bucket"), "minhash")
-    left, right = (rest.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("unit", "n_shingles", "component")])
-                   for side in "ab")
-    pairs = left.join(right, "bucket").where(
-        "unit_a < unit_b and component_a != component_b"
-        f" and 100 * least(n_shingles_a, n_shingles_b) >= {SIMILARITY} * greatest(n_shingles_a, n_shingles_b)")
-    pairs = pairs.groupBy(F.col("unit_a").alias("a"), F.col("unit_b").alias("b")).agg(F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") >= min_shared).select("a", "b")
-    more = stored(_confirmed(pairs, texts), "minhash")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    rest = stored(buckets.join(crowded, "bucket").withColumn("component", F.col("unit")), "minhash")
+    members, texts = rest, stored(texts_of(rest.select("unit").distinct()), "minhash")
+
+    links = None
+    for turn in range(TURNS):
+        found = stored(_confirmed(_hub_pairs(rest, turn), texts), "minhash")
+        links = found if links is None else links.union(found)
+        groups = components(links)
+        rest = _apart(members, groups)
+    found = stored(_confirmed(_rare_pairs(rest.select("unit", "component").distinct(), texts), texts), "minhash")
+    if not found.isEmpty():
+        groups = components(links.union(found))
     return sets.join(groups, F.col("first") == F.col("vertex"), "left").where("component is not null or first != last") \
         .select("fingerprint", F.coalesce("component", "first").alias("component"))
