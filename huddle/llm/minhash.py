@@ -25,9 +25,9 @@ from huddle.llm.texts import as_bytes, by_block, stored
 SHINGLE = 5
 SIMILARITY = 75
 #: Hubs of a bucket, comparisons of a unit with hubs in each turn, and turns.
-HUBS = 4
-TRIES = 4
-TURNS = 3
+HUBS = 8
+TRIES = 8
+TURNS = 2
 SIGNED = [("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("bands", pa.list_(pa.int64()))]
 SIGNED_SQL = "n_shingles:long,fingerprint:binary,bands:array<long>"
 
