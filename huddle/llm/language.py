@@ -72,6 +72,8 @@ class Identifier:
         known = sorted(x for x in set(languages.tolist()) if (languages == x).sum() >= LEAST)
         family = np.array([FAMILY.get(x, x) for x in languages.tolist()])
         families = sorted({FAMILY.get(x, x) for x in known})
+        if not known:
+            return cls([], [])
         # Rare features count as much as frequent ones.
         scale = 1 / np.sqrt((shares ** 2).mean(axis=0) + 1e-7) / np.sqrt(shares.shape[1])
         scaled = (shares * scale).astype(np.float32)

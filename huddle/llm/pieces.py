@@ -27,7 +27,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED = 1, 4
 #: A task forgets its segments when it has seen this many, to bound its memory.
 SEGMENTS_KEPT = 450_000
-SEGMENT = re.compile(" *[^ ]+| +")
+SEGMENT = re.compile(r" *[^ ]+(?: +\Z)?| +")
 ENCODED = "struct<ids:array<int>,parity:boolean,restored:boolean>"
 
 

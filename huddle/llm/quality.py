@@ -38,6 +38,8 @@ class Embeddings:
         draw = np.random.default_rng(seed)
         vectors = draw.uniform(-1 / size, 1 / size, (shares.shape[1], size)).astype(np.float32)
         output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
+        if not len(good):
+            return cls(vectors, output, bias)
         wanted = np.eye(2, dtype=np.float32)[good]
         weight = (len(good) / (2 * np.maximum(1, wanted.sum(axis=0))))[good][:, None].astype(np.float32)
         for epoch in range(epochs):

@@ -58,7 +58,7 @@ def non_negative_risk(toxic: list[np.ndarray], unlabelled: list[np.ndarray], siz
             slope = clean_slope + np.where(known, prior / n_toxic * (chance - 1), 0)
         else:
             slope = -clean_slope
-        gradient = np.append(np.bincount(column, slope[row], size), slope.sum()) + penalty * np.append(theta[:-1], 0) / size ** 0.5
+        gradient = np.append(np.bincount(column, slope[row], size), slope.sum()) + penalty * np.append(theta[:-1], 0) / max(1, size) ** 0.5
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
         theta = theta - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
