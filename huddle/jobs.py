@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from huddle.functions import expressions as X
 from huddle.operators.conform import type_violations
 from huddle.operators.sampling import sample_percent
-from huddle.operators.snapshots import MartStore
+from huddle.operators.snapshots import MartStore, VersionedTable
 from huddle.operators.upsert import source_key_violations
 from huddle.plans import audits, estimates, evaluation, marts as M, models, network, reports
 from huddle.plans.refresh import RawTables, freshness, refresh, upsert_into
@@ -155,11 +155,21 @@ def mart_type_violations(spark: SparkSession, root: str) -> DataFrame:
 # Delivered CSV lines --------------------------------------------------------
 
 def parse_landing_csv(spark: SparkSession, root: str) -> DataFrame:
-    return parse_lines(spark.read.parquet(f"{root}/landing_csv_lines.parquet"))
+    """Append the good lines to the venue raw table and return what it holds."""
+    lines = spark.read.parquet(f"{root}/landing_csv_lines.parquet")
+    return _loaded(spark, "venues_raw", parse_lines(lines))
 
 
 def quarantine_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_lines(spark.read.parquet(f"{root}/landing_csv_lines.parquet"))
+    """Write the bad lines with their reasons to the quarantine table and return it."""
+    lines = spark.read.parquet(f"{root}/landing_csv_lines.parquet")
+    return _loaded(spark, "venues_raw_rejects", quarantine_lines(lines))
+
+
+def _loaded(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    table = VersionedTable(spark, work_folder(spark, "landing"), name, rows.schema)
+    table.commit(rows, "landing", "append")
+    return table.current()
 
 
 # Audits and reports ---------------------------------------------------------

@@ -10,6 +10,8 @@ most a few iterations, not the whole computation.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,35 +20,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_iter: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph, labelled by their smallest
-    ``right`` vertex.
-
-    ``edges`` holds (left, right) pairs. Returns (right, component) for every
-    ``right`` vertex that has an edge. Labels spread by alternating minimum
-    steps: each left vertex takes the smallest label of its right neighbours,
-    then each right vertex the smallest label of its left neighbours and its
-    own, until no label changes.
-    """
-    e = _cut(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
-             .where(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct())
-    labels = _cut(e.select("r").distinct().withColumn("c", F.col("r")))
-    for _ in range(max_iter):
-        lmin = e.join(labels, "r").groupBy("l").agg(F.min("c").alias("c"))
-        rmin = e.join(lmin, "l").groupBy("r").agg(F.min("c").alias("c2"))
-        new = labels.join(rmin, "r", "left").select(
-            "r", F.least("c", F.coalesce("c2", "c")).alias("c"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("c", "old"), "r") \
-            .where(F.col("c") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("r").alias(right), F.col("c").alias("component"))
-
-
-def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by alternating large-star
     and small-star steps (Kiveris et al., 2014).
 
@@ -60,7 +34,8 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")) \
         .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
     e = _cut(e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         # Large star: every larger neighbour of u is linked to u's smallest
         # neighbourhood member.
         m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -80,14 +55,12 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         nxt = _cut(nxt)
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
-        if changed == 0:
-            break
     labels = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return labels.select(F.col("u").alias("id"), "component")
 
 
 def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-10, max_iter: int = 200, check_every: int = 5) -> DataFrame:
+                      tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """PageRank on a weighted undirected graph.
 
     ``nodes`` has column ``id``; ``edges`` has (src, dst, w) with each
@@ -103,7 +76,7 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     flags = _cut(nodes.select("id").join(has_out, "id", "left")
                  .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    for i in range(max_iter):
+    for i in count():
         # Rank held by nodes without edges, as a scalar subquery.
         dangling = ranks.join(flags, "id").where(~F.col("has_out")) \
             .agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
@@ -127,28 +100,29 @@ def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks.select("id", F.col("r").alias("rank"))
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Community labels by weighted label propagation.
 
     ``edges`` has (src, dst, w) in both directions. Every vertex starts with
-    its own id as label and repeatedly adopts the label with the largest
-    total edge weight among its neighbours (ties: the smaller label). Updates
-    are synchronous and stop when nothing changes or after ``max_iter``
-    rounds. Returns (id, label).
+    its own id as label and moves to the label with the largest total edge
+    weight among its neighbours (ties: the smaller label) if that beats its
+    present one. In each round only a part of the vertices may move, chosen by a
+    hash of id and round; the part shrinks over time, so that neighbours do not
+    swap labels for ever. It ends when no vertex wants to move. Returns (id, label).
     """
     verts = edges.select(F.col("src").alias("id")).distinct()
     labels = _cut(verts.withColumn("label", F.col("id")))
-    for _ in range(max_iter):
+    turn = 0
+    while True:
         votes = edges.join(labels.withColumnRenamed("id", "dst"), "dst") \
-            .groupBy("src", "label").agg(F.sum("w").alias("score"))
-        best = votes.groupBy("src").agg(
-            F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b"))
-        best = best.select(F.col("src").alias("id"), (-F.col("b.neg")).alias("new"))
-        new = _cut(labels.join(best, "id", "left")
-                   .select("id", F.coalesce("new", "label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+            .groupBy(F.col("src").alias("id"), F.col("label").alias("new")).agg(F.sum("w").alias("score"))
+        judged = votes.join(labels, "id").groupBy("id", "label").agg(
+            F.max(F.struct("score", (-F.col("new")).alias("neg"))).alias("best"),
+            F.coalesce(F.max(F.when(F.col("new") == F.col("label"), F.col("score"))), F.lit(0)).alias("own"))
+        moves = _cut(judged.where(F.col("best.score") > F.col("own"))
+                     .select("id", (-F.col("best.neg")).alias("new")))
+        if moves.isEmpty():
+            return labels
+        turn += 1
+        part = moves.where(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2 + turn // 8)) == 0)
+        labels = _cut(labels.join(part, "id", "left").select("id", F.coalesce("new", "label").alias("label")))

@@ -58,13 +58,13 @@ def co_occurrence_counts(df: DataFrame, bag: str, item: str, min_count: int = 1,
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread: str,
-                hot_share: float = 0.001, max_salts: int = 256) -> DataFrame:
+                hot_share: float = 0.001) -> DataFrame:
     """Inner join on ``key`` (one or more columns) that splits hot keys over many tasks.
 
     A key holding at least ``hot_share`` of ``big``'s rows is hot. There are
     at most 1/``hot_share`` hot keys, so their list is broadcast with a proven
     size bound. Rows of ``big`` with a hot key are spread over
-    ``ceil(rows / (hot_share * total))`` salts (at most ``max_salts``) by a
+    ``ceil(rows / (hot_share * total))`` salts by a
     hash of ``spread``; the matching rows of ``small`` are copied once per
     salt. Each task then joins a bounded slice of the hot key, whatever share
     of the data it holds; other keys join as usual with salt 0.
@@ -73,8 +73,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str], spread:
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     hot = counts.where(F.col("_n") >= F.lit(hot_share) * total).select(
-        *keys, F.least(F.lit(max_salts), F.ceil(F.col("_n") / (F.lit(hot_share) * total)))
-        .cast("int").alias("_salts"))
+        *keys, F.ceil(F.col("_n") / (F.lit(hot_share) * total)).cast("int").alias("_salts"))
     hot = F.broadcast(hot)
     b = big.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNotNull(),

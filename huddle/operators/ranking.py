@@ -29,12 +29,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
 
 
 def _ranged(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
-    """Range-partition and sort ``df``; add ``_range`` and 1-based ``_r`` within it."""
+    """Range-partition and sort ``df``; add ``_range`` and 1-based ``_r`` within it.
+
+    Range borders are sampled anew each time a plan runs, so the placed rows are
+    written to the checkpoint folder: every use then sees the same ranges.
+    """
     n = ranges or df.sparkSession.sparkContext.defaultParallelism
     s = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
         .withColumn("_mid", F.monotonically_increasing_id())
     return s.withColumn("_range", F.shiftright("_mid", 33)) \
-        .withColumn("_r", F.col("_mid") - F.shiftleft(F.col("_range"), 33) + 1).drop("_mid")
+        .withColumn("_r", F.col("_mid") - F.shiftleft(F.col("_range"), 33) + 1).drop("_mid").checkpoint()
 
 
 def global_rank(df: DataFrame, by: str, name: str = "rank", descending: bool = True,

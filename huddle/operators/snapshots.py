@@ -13,6 +13,7 @@ assumed, as with a scheduled refresh that allows a single active run.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable
 
@@ -111,8 +112,11 @@ class VersionedTable:
         return out
 
     def new_folder(self, run_id: str) -> str:
-        """A folder no earlier attempt can have used, for data of ``run_id``."""
-        return f"{self.path}/data/run={run_id}/attempt={uuid.uuid4().hex}"
+        """A folder no earlier attempt can have used, for data of ``run_id``.
+
+        Some file systems refuse colons and other signs, so these become ``_``.
+        """
+        return f"{self.path}/data/run={re.sub(r'[^A-Za-z0-9._-]', '_', run_id)}/attempt={uuid.uuid4().hex}"
 
     def record(self, run_id: str, folder: str, mode: str = "replace") -> str | None:
         """Log ``folder``, already written by this run, as a version."""

@@ -75,16 +75,16 @@ def topic_recall_report(member_topics: DataFrame, k: int = 10, **als) -> DataFra
         F.lit(k).alias("k"))
 
 
-def growth_backtest_report(members: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def growth_backtest_report(members: DataFrame, horizon: int = 3, as_of: dt.date | None = None) -> DataFrame:
     """Forecast error on the last ``horizon`` months, fitted on the months before.
 
     Returns the mean absolute error of the trend forecast and of repeating the
     last fitted month, over every (group, month) of the held-out window.
     """
     joins = models.monthly_joins_per_group(members)
-    last = joins.agg(F.max("month")).scalar()
+    last = models.latest_month(joins, as_of)
     cut = F.add_months(last, -horizon)
-    fitted = models.trend_forecast(joins.where(F.col("month") <= cut), horizon, history)
+    fitted = models.trend_forecast(joins.where(F.col("month") <= cut), cut, horizon)
     actual = models.dense_monthly(joins, F.add_months(cut, 1), last)
     naive = models.dense_monthly(joins, cut, cut).select("group_id", F.col("y").alias("last_y"))
     j = fitted.join(actual, ["group_id", "month"]).join(naive, "group_id")

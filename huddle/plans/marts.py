@@ -112,16 +112,19 @@ def membership_facts(members: DataFrame, groups: DataFrame, as_of: dt.date | str
     as_of_c = as_of if isinstance(as_of, Column) else X.date_literal(as_of)
     g = group_lookup(groups, "group_name")
     m = members.select("member_id", "group_id", "member_name", "city", "member_status", "joined")
-    j = m.join(g, "group_id", "inner").select(
+    facts = m.select(
         "member_id", "group_id",
         X.or_default("member_name", X.ANONYMOUS).alias("member_name"),
-        "group_name",
         F.upper("city").alias("city_name"),
         X.calendar_days("joined", as_of_c).alias("days_since_joined"),
         X.is_exactly("member_status", "active").alias("is_active_member"),
         "joined",
     )
-    return dedup_latest(j, ["member_id", "group_id"], "joined").drop("joined")
+    # One row per membership before the join: a group with very many members
+    # then only meets its name, which adaptive execution may split over tasks.
+    latest = dedup_latest(facts, ["member_id", "group_id"], "joined").drop("joined")
+    return latest.join(g, "group_id").select(
+        "member_id", "group_id", "member_name", "group_name", "city_name", "days_since_joined", "is_active_member")
 
 
 def topics_bridge(links: DataFrame, groups: DataFrame, topics: DataFrame) -> DataFrame:

@@ -86,11 +86,13 @@ def event_rsvp_model(events: DataFrame, groups: DataFrame, venues: DataFrame,
         .withColumn("label", F.col("maybe_rsvp_count").cast("double")) \
         .withColumn("_val", unit_hash("rsvp-validation", ["event_id"]) < F.lit(0.2))
     fit = labelled.where(~F.col("_val"))
+    # A split on the category needs a bin for each value, and one for unseen ones.
+    categories = fit.select("category").distinct().count() + 1
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=feats + ["category_idx"], outputCol="features"),
         GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter,
-                     maxDepth=max_depth, maxBins=64, seed=7, lossType="squared",
+                     maxDepth=max_depth, maxBins=max(64, categories + 1), seed=7, lossType="squared",
                      stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8),
     ])
     model = pipe.fit(fit)
@@ -260,20 +262,28 @@ def dense_monthly(joins: DataFrame, start: Column, end: Column) -> DataFrame:
         "group_id", "month", F.coalesce("joins", F.lit(0)).cast("double").alias("y"))
 
 
-def trend_forecast(joins: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
-    """Least-squares line over each group's last ``history`` months (up to the
-    latest month in ``joins``), extended ``horizon`` months and clipped at 0."""
-    last = joins.agg(F.max("month")).scalar()
-    series = dense_monthly(joins, F.add_months(last, -(history - 1)), last) \
-        .withColumn("x", F.months_between("month", last).cast("double"))
+def latest_month(joins: DataFrame, as_of: dt.date | None = None) -> Column:
+    """The last month with joins up to ``as_of`` (default: today). Later dates are
+    errors in the data and must not move the forecast."""
+    end = F.lit(as_of or dt.date.today())
+    return joins.where(F.col("month") <= end).agg(F.max("month")).scalar()
+
+
+def trend_forecast(joins: DataFrame, last: Column, horizon: int = 3, half_life: float = 6.0) -> DataFrame:
+    """A least-squares line over each group's months up to ``last``, extended
+    ``horizon`` months and clipped at 0. A month weighs half as much as the one
+    ``half_life`` months after it."""
+    start = joins.agg(F.min("month")).scalar()
+    series = dense_monthly(joins, start, last).withColumn("x", F.months_between("month", last).cast("double")) \
+        .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
     s = series.groupBy("group_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den) \
-        .otherwise(F.lit(0.0))
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"))
+    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") > 1, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
     fit = s.select("group_id", "n", slope.alias("b"),
-                   ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"))
+                   ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a"))
     ahead = fit.select("group_id", "n", "a", "b",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(
@@ -282,13 +292,14 @@ def trend_forecast(joins: DataFrame, horizon: int = 3, history: int = 12) -> Dat
         F.col("n").cast("int").alias("fitted_months"))
 
 
-def group_growth_forecast(members: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def group_growth_forecast(members: DataFrame, horizon: int = 3, as_of: dt.date | None = None) -> DataFrame:
     """Forecast each group's new memberships for the next ``horizon`` months.
 
     A membership is a distinct (member, group) pair, counted in the month of
-    its earliest ``joined``. For each group the last ``history`` months up to
-    the latest month in the data (missing months as 0) are fitted with a
-    least-squares line, computed from grouped sums; forecasts are clipped at 0.
+    its earliest ``joined``. Each group's whole history up to ``as_of`` (default:
+    today; missing months as 0) is fitted with a line that follows recent months
+    more closely, computed from grouped sums; forecasts are clipped at 0.
     Returns group_id, month, forecast_joins, fitted_months.
     """
-    return trend_forecast(monthly_joins_per_group(members), horizon, history)
+    joins = monthly_joins_per_group(members)
+    return trend_forecast(joins, latest_month(joins, as_of), horizon)

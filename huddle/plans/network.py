@@ -138,7 +138,7 @@ def group_influence_rank(members: DataFrame) -> DataFrame:
     return r.select(F.col("id").alias("group_id"), "rank", "position")
 
 
-def topic_communities(links: DataFrame, max_iter: int = 10) -> DataFrame:
+def topic_communities(links: DataFrame) -> DataFrame:
     """Communities of topics by label propagation over topic co-occurrence.
 
     Topics are linked when a group carries both, weighted by the number of
@@ -152,7 +152,7 @@ def topic_communities(links: DataFrame, max_iter: int = 10) -> DataFrame:
                      F.col("n").alias("w")) \
         .unionByName(c.select(F.col("topic_id_2").alias("src"),
                               F.col("topic_id_1").alias("dst"), F.col("n").alias("w")))
-    labels = graph.label_propagation(edges, max_iter)
+    labels = graph.label_propagation(edges)
     topics = gt.select(F.col("topic_id").alias("id")).distinct()
     lab = topics.join(labels, "id", "left").select(
         F.col("id").alias("topic_id"), F.coalesce("label", "id").alias("community"))

@@ -260,7 +260,8 @@ def venue_concentration_by_city(events: DataFrame, venues: DataFrame) -> DataFra
         "venue_id", X.normalise_city("city").alias("city")).where(
         F.col("city").isNotNull()).distinct()
     j = pairs.join(vc, "venue_id")
-    per_venue = j.groupBy("city", "venue_id").agg(F.count(F.lit(1)).alias("n"))
+    # Counted before the join, so the busiest venue is summed up in every task.
+    per_venue = pairs.groupBy("venue_id").agg(F.count(F.lit(1)).alias("n")).join(vc, "venue_id")
     per_city = j.select("city", "event_id").distinct().groupBy("city").agg(
         F.count(F.lit(1)).alias("events"))
     top = per_venue.groupBy("city").agg(F.count(F.lit(1)).alias("venues"),

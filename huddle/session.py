@@ -43,15 +43,12 @@ def sizing(input_bytes: int, executors_cores: int, target_partition_bytes: int =
 
     Shuffles start with about one partition per ``target_partition_bytes`` of
     input (at least two waves of the cores) and adaptive execution merges
-    the small ones; a 100 TB input starts at the cap of 100,000 partitions
-    instead of Spark's default 200 partitions of 500 GB each. Scan
-    splits follow the same size, and adaptive skew handling splits any
-    shuffle partition five times over the median.
+    the small ones; a 100 TB input starts at about 400,000 partitions instead
+    of Spark's default 200 partitions of 500 GB each. Scan splits follow the
+    same size, and adaptive skew handling splits any shuffle partition five
+    times over the median.
     """
-    # Shuffles usually move far less than the scanned bytes (projections,
-    # filters, partial aggregation), and map-output bookkeeping grows with
-    # maps x reducers, so the count is capped at 100,000.
-    parts = min(100_000, max(2 * executors_cores, -(-input_bytes // target_partition_bytes)))
+    parts = max(2 * executors_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),

@@ -4,11 +4,13 @@ import itertools
 import math
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
 
 from huddle import jobs
+from huddle.plans import marts
 from tests.compare import duckdb_rows
 
 
@@ -182,3 +184,15 @@ def test_pagerank_matches_power_iteration(spark, sf):
     assert [pos for _, (_, pos) in ordered] == list(range(1, n + 1))
     for (ga, (ra, _)), (gb, (rb, _)) in zip(ordered, ordered[1:]):
         assert ra > rb or (ra == rb and ga < gb)
+
+
+def test_venue_summary_by_hand(spark):
+    # Made-up venues: 1 was loaded twice, 2 has no events, 3 has no name.
+    venues = spark.createDataFrame(
+        [(1, "Hall", "Rome", "RM", Decimal("4.00")), (1, "Hall", "Rome", "RM", Decimal("2.00")), (2, "Bar", "Oslo", None, None),
+         (3, None, "Bonn", None, Decimal("1.50"))],
+        "venue_id long, venue_name string, city string, state string, rating decimal(3,2)")
+    events = spark.createDataFrame(
+        [("a", 1, 5), ("b", 1, None), ("c", 3, 7), ("d", None, 9)], "event_id string, venue_id long, maybe_rsvp_count long")
+    found = {r["venue_id"]: tuple(r)[4:] for r in marts.venue_summary(venues, events).collect()}
+    assert found == {1: (4, Decimal("3.00"), 10), 2: (0, None, 0), 3: (1, Decimal("1.50"), 7)}

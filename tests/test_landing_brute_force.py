@@ -1,6 +1,5 @@
 """The delivered-line parser against a plain-Python reading of the same rules."""
 
-import csv
 import math
 import os
 import re
@@ -11,6 +10,7 @@ import pytest
 
 from huddle import jobs
 from huddle.schemas import VENUES_RAW
+from huddle.sources.landing import parse_lines, quarantine_lines
 
 NULLS = {"NULL", "null", "NA", ""}
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -18,20 +18,31 @@ DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 RATING = re.compile(r"^[+-]?[0-9]?(\.[0-9]{0,2})?$")
 
 
-def _quoted_ok(line):
-    """A quoted field ends at its closing quote; an unquoted field has no quote."""
-    field = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-    return re.fullmatch(f"{field}(?:,{field})*", line) is not None
-
-
 def split(line):
-    """Fields of one line by Python's own CSV reader, or None if malformed."""
-    if not _quoted_ok(line):
-        return None
-    try:
-        return next(csv.reader([line], strict=True))
-    except csv.Error:
-        return None
+    """Fields of one line, read character by character, or None if malformed."""
+    fields, at = [], 0
+    while True:
+        if line[at:at + 1] == '"':
+            at, field = at + 1, ""
+            while True:
+                end = line.find('"', at)
+                if end < 0:
+                    return None
+                field += line[at:end]
+                at = end + 1
+                if line[at:at + 1] != '"':
+                    break
+                field, at = field + '"', at + 1
+            if line[at:at + 1] not in (",", ""):
+                return None
+        else:
+            end = line.find(",", at)
+            end = len(line) if end < 0 else end
+            field, at = line[at:end], end
+        fields.append(field)
+        if at == len(line):
+            return fields
+        at += 1
 
 
 def classify(line):
@@ -81,3 +92,19 @@ def test_parser_matches_plain_python(spark, data_dir, sf):
     got_bad = {(r[0], r[1], r[2]): r[3] for r in jobs.quarantine_csv_rejects(spark, d).collect()}
     assert got_bad == want_bad
     assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
+
+
+@pytest.mark.parametrize("name, value", [
+    ('"a ""quoted"" name"', 'a "quoted" name'), ('The "Best" Bar', 'The "Best" Bar'),
+    ('"next\u0085line\u2028here"', "next\u0085line\u2028here"), ('"with, comma"', "with, comma"), ("NULL", None), ('""', None)])
+def test_venue_names_are_read_exactly(spark, name, value):
+    line = f"1,street,city,us,1.5,2,USA,3,{name},4.5,7,NY,10001,0.5"
+    rows = parse_lines(spark.createDataFrame([("f", 2, line)], "file_name string, line_no long, line string")).collect()
+    assert [r["venue_name"] for r in rows] == [value]
+
+
+def test_a_very_long_field_is_quarantined_not_fatal(spark):
+    text = "x" * 60_000 + '""' * 20_000
+    lines = [("f", 2, f'1,"{text}",city,us,1,2,USA,3,name,4.5,7,NY,10001,0.5'), ("f", 3, "," * 100_000), ("f", 4, '1,"unclosed')]
+    found = quarantine_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()
+    assert {r["line_no"]: r["reason"] for r in found} == {2: "too_long", 3: "field_count", 4: "field_count"}

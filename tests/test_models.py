@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 
 from huddle.plans import models, network
 
@@ -15,9 +16,12 @@ def test_growth_forecast_extends_a_linear_trend(spark):
             mid += 1
             rows.append((mid, 1, dt.datetime(2017, month, 3)))
     df = spark.createDataFrame(rows, "member_id bigint, group_id bigint, joined timestamp_ntz")
-    got = {r["month"]: r["forecast_joins"] for r in models.group_growth_forecast(df).collect()}
-    assert got == {dt.date(2017, 7, 1): 14.0, dt.date(2017, 8, 1): 16.0,
-                   dt.date(2017, 9, 1): 18.0}
+    # A mistyped date far in the future changes nothing.
+    mistyped = spark.createDataFrame([(9999, 1, dt.datetime(2099, 1, 1))], df.schema)
+    for members in (df, df.union(mistyped)):
+        got = {r["month"]: r["forecast_joins"] for r in models.group_growth_forecast(members).collect()}
+        assert got == pytest.approx({dt.date(2017, 7, 1): 14.0, dt.date(2017, 8, 1): 16.0,
+                                     dt.date(2017, 9, 1): 18.0})
 
 
 def test_topic_communities_split_two_cliques(spark):
