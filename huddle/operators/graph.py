@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rounds in which label propagation may move a vertex to any label.
+FREE_ROUNDS = 10
+
+
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -106,9 +110,9 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     ``edges`` has (src, dst, w) in both directions. Every vertex starts with
     its own id as label and moves to the label with the largest total edge
     weight among its neighbours (ties: the smaller label) if that beats its
-    present one. In each round only a part of the vertices may move, chosen by a
-    hash of id and round; the part shrinks over time, so that neighbours do not
-    swap labels for ever. It ends when no vertex wants to move. Returns (id, label).
+    present one. All move at once, so neighbours could swap labels for ever;
+    after ``FREE_ROUNDS`` rounds a vertex therefore only moves to a smaller
+    label, which must come to an end. Returns (id, label) once nothing moves.
     """
     verts = edges.select(F.col("src").alias("id")).distinct()
     labels = _cut(verts.withColumn("label", F.col("id")))
@@ -119,10 +123,10 @@ def label_propagation(edges: DataFrame) -> DataFrame:
         judged = votes.join(labels, "id").groupBy("id", "label").agg(
             F.max(F.struct("score", (-F.col("new")).alias("neg"))).alias("best"),
             F.coalesce(F.max(F.when(F.col("new") == F.col("label"), F.col("score"))), F.lit(0)).alias("own"))
-        moves = _cut(judged.where(F.col("best.score") > F.col("own"))
-                     .select("id", (-F.col("best.neg")).alias("new")))
+        new = -F.col("best.neg")
+        may_move = F.lit(True) if turn < FREE_ROUNDS else new < F.col("label")
+        moves = _cut(judged.where((F.col("best.score") > F.col("own")) & may_move).select("id", new.alias("new")))
         if moves.isEmpty():
             return labels
         turn += 1
-        part = moves.where(F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2 + turn // 8)) == 0)
-        labels = _cut(labels.join(part, "id", "left").select("id", F.coalesce("new", "label").alias("label")))
+        labels = _cut(labels.join(moves, "id", "left").select("id", F.coalesce("new", "label").alias("label")))
