@@ -122,6 +122,6 @@ def piece_model(folder: str | None = None) -> bytes:
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as piece ids, checked against the reference library and by decoding."""
+    """Every document as piece ids, checked against the sentencepiece library and by decoding."""
     docs = _documents(spark, sf_dir).withColumn("_encoded", pieces.encode(F.col("text"), piece_model()))
     return docs.select("doc_id", F.size("_encoded.ids").alias("n_pieces"), "_encoded.*")
