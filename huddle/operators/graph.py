@@ -10,8 +10,6 @@ most a few iterations, not the whole computation.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,45 +61,34 @@ def star_components(edges: DataFrame) -> DataFrame:
     return labels.select(F.col("u").alias("id"), "component")
 
 
-def weighted_pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-10, check_every: int = 5) -> DataFrame:
-    """PageRank on a weighted undirected graph.
+def shared_bag_pagerank(links: DataFrame, bag: str, item: str, damping: float = 0.85,
+                        tol: float = 1e-10) -> DataFrame:
+    """PageRank over items that are linked by the bags they share.
 
-    ``nodes`` has column ``id``; ``edges`` has (src, dst, w) with each
-    undirected edge listed in both directions. Rank mass of a node without
-    edges is spread evenly over all nodes. Iterates until the L1 change of
-    the rank vector drops under ``tol``. Returns (id, rank).
+    ``links`` holds distinct (bag, item) rows; the weight between two items is
+    their number of common bags. The pairs are never built: an item hands its
+    rank to its bags, every bag hands the sum to its items, and each item takes
+    off what it sent itself. A step thus costs as much as there are links. Rank
+    of items that share no bag is spread evenly over all items. Iterates until
+    the L1 change of the rank vector drops under ``tol``. Returns (id, rank).
     """
-    n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("w_total"))
-    trans = _cut(edges.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("w_total")).alias("p")))
-    ranks = _cut(nodes.select("id", F.lit(1.0 / n).alias("r")))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    flags = _cut(nodes.select("id").join(has_out, "id", "left")
-                 .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    for i in count():
-        # Rank held by nodes without edges, as a scalar subquery.
-        dangling = ranks.join(flags, "id").where(~F.col("has_out")) \
-            .agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        contrib = trans.join(ranks.withColumnRenamed("id", "src"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("s"))
-        new = ranks.select("id").join(contrib.withColumnRenamed("dst", "id"), "id", "left") \
-            .select("id", (F.lit((1 - damping) / n) + F.lit(damping) *
-                           (F.coalesce("s", F.lit(0.0)) + dangling / F.lit(n))).alias("r"))
-        # The rank vector is read three times by the next iteration, so it is
-        # materialised every iteration; otherwise each iteration would recompute
-        # the whole chain before it.
-        new = _cut(new)
-        if (i + 1) % check_every == 0:
-            delta = new.join(ranks.withColumnRenamed("r", "old"), "id") \
-                .agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks.select("id", F.col("r").alias("rank"))
+    others = links.groupBy(bag).agg((F.count(F.lit(1)) - 1).alias("_others"))
+    ranks = links.join(others, bag).groupBy(F.col(item).alias("id")).agg(
+        F.sum("_others").alias("weight"), F.count_if(F.col("_others") > 0).alias("bags"))
+    n = ranks.count()
+    ranks = _cut(ranks.withColumn("r", F.lit(1.0 / max(n, 1))))
+    shared = _cut(links.join(others.where("_others > 0"), bag).select(F.col(bag).alias("bag"), F.col(item).alias("id")))
+    while True:
+        sent = ranks.where("weight > 0").select("id", (F.col("r") / F.col("weight")).alias("share"))
+        in_bag = shared.join(sent, "id").groupBy("bag").agg(F.sum("share").alias("pool"))
+        got = shared.join(in_bag, "bag").groupBy("id").agg(F.sum("pool").alias("got"))
+        idle = ranks.where("weight = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
+        linked = F.coalesce(F.col("got") - F.col("bags") * F.col("r") / F.nullif("weight", F.lit(0)), F.lit(0.0))
+        ranks = _cut(ranks.join(got, "id", "left").select(
+            "id", "weight", "bags", F.col("r").alias("old"),
+            (F.lit(1 - damping) / n + damping * (linked + idle / n)).alias("r")))
+        if (ranks.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0) < tol:
+            return ranks.select("id", F.col("r").alias("rank"))
 
 
 def label_propagation(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -210,10 +211,10 @@ def topic_interest_factorization(member_topics: DataFrame, rank: int = 2, k: int
     The defaults (few factors, strong regularisation, high confidence weight)
     gave the best held-out recall on the interest tables; see
     ``evaluation.topic_recall_report``. Ids are mapped to dense integers for
-    ALS and back. Each member is asked
-    for ``k`` plus the largest interest count of any member, so that after
-    removing seen topics every member still has ``k`` candidates when that
-    many exist. Returns member_id, position, topic_id, score.
+    ALS and back. Each member needs ``k``
+    topics more than they have interests, so that ``k`` unseen ones remain when
+    that many exist; members are asked in bands whose interest counts differ by
+    less than a factor of two. Returns member_id, position, topic_id, score.
     """
     it = distinct_interests(member_topics)
     mi = dense_index(it, "member_id")
@@ -226,9 +227,12 @@ def topic_interest_factorization(member_topics: DataFrame, rank: int = 2, k: int
     model = als.fit(r)
     if model_path:
         model.write().overwrite().save(f"{model_path}/als")
-    max_seen = r.groupBy("member_id_idx").count().agg(F.max("count")).first()[0] or 0
+    seen = r.groupBy("member_id_idx").agg(F.count(F.lit(1)).alias("seen")) \
+        .withColumn("band", F.floor(F.log2("seen")).cast("int"))
+    most = seen.groupBy("band").agg(F.max("seen").alias("most")).orderBy("band").collect()
     n_topics = ti.count()
-    recs = model.recommendForAllUsers(int(min(n_topics, k + max_seen)))
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(seen.where(F.col("band") == b["band"]), min(n_topics, k + b["most"])) for b in most])
     flat = recs.select("member_id_idx", F.explode("recommendations").alias("rec")).select(
         "member_id_idx", F.col("rec.topic_id_idx").alias("topic_id_idx"),
         F.col("rec.rating").cast("double").alias("score"))

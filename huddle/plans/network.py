@@ -20,10 +20,11 @@ def memberships(members: DataFrame) -> DataFrame:
 def group_overlap_shared_members(members: DataFrame, min_shared: int = 20) -> DataFrame:
     """Pairs of groups with at least ``min_shared`` common members, with Jaccard."""
     m = memberships(members)
-    shared = co_occurrence_counts(m, "member_id", "group_id", min_count=min_shared) \
+    sizes = m.groupBy("group_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_shared)
+    # A smaller group cannot share that many members.
+    shared = co_occurrence_counts(m.join(sizes, "group_id", "left_semi"), "member_id", "group_id", min_count=min_shared) \
         .select(F.col("group_id_1").alias("g1"), F.col("group_id_2").alias("g2"),
                 F.col("n").alias("shared"))
-    sizes = m.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     s1 = sizes.select(F.col("group_id").alias("g1"), F.col("size").alias("n1"))
     s2 = sizes.select(F.col("group_id").alias("g2"), F.col("size").alias("n2"))
     return shared.join(s1, "g1").join(s2, "g2").select(
@@ -40,10 +41,11 @@ def group_topics(links: DataFrame) -> DataFrame:
 def topic_cooccurrence(links: DataFrame, min_groups: int = 3) -> DataFrame:
     """Topic pairs carried together by at least ``min_groups`` groups, with lift."""
     gt = group_topics(links)
-    pairs = co_occurrence_counts(gt, "group_id", "topic_id", min_count=min_groups) \
+    per_topic = gt.groupBy("topic_id").agg(F.count(F.lit(1)).alias("ng"))
+    frequent = gt.join(per_topic.where(F.col("ng") >= min_groups), "topic_id", "left_semi")
+    pairs = co_occurrence_counts(frequent, "group_id", "topic_id", min_count=min_groups) \
         .select(F.col("topic_id_1").alias("t1"), F.col("topic_id_2").alias("t2"),
                 F.col("n").alias("groups"))
-    per_topic = gt.groupBy("topic_id").agg(F.count(F.lit(1)).alias("ng"))
     total = gt.select("group_id").distinct().agg(F.count(F.lit(1))).scalar()
     a = per_topic.select(F.col("topic_id").alias("t1"), F.col("ng").alias("n1"))
     b = per_topic.select(F.col("topic_id").alias("t2"), F.col("ng").alias("n2"))
@@ -69,8 +71,10 @@ def member_group_suggestions(member_topics: DataFrame, links: DataFrame, members
     Topic pairs are popular in a power law too, so the join is salted: a hot
     pair's members are spread over many tasks.
     """
-    mp = item_pairs(interests(member_topics), "member_id", "topic_id")
-    gp = item_pairs(group_topics(links), "group_id", "topic_id")
+    gt = group_topics(links)
+    # Interests in topics that no group carries lead to no group.
+    mp = item_pairs(interests(member_topics).join(gt, "topic_id", "left_semi"), "member_id", "topic_id")
+    gp = item_pairs(gt, "group_id", "topic_id")
     c = salted_join(mp, gp, ["topic_id_1", "topic_id_2"], "member_id") \
         .groupBy("member_id", "group_id").agg(F.count(F.lit(1)).alias("pairs"))
     shared = c.select("member_id", "group_id", F.round(
@@ -126,14 +130,7 @@ def group_member_components(members: DataFrame) -> DataFrame:
 
 def group_influence_rank(members: DataFrame) -> DataFrame:
     """PageRank over groups linked by shared members (weight: shared count)."""
-    m = memberships(members)
-    w = item_pairs(m, "member_id", "group_id").groupBy("group_id_1", "group_id_2") \
-        .agg(F.count(F.lit(1)).alias("w"))
-    edges = w.select(F.col("group_id_1").alias("src"), F.col("group_id_2").alias("dst"), "w") \
-        .unionByName(w.select(F.col("group_id_2").alias("src"),
-                              F.col("group_id_1").alias("dst"), "w"))
-    nodes = m.select(F.col("group_id").alias("id")).distinct()
-    r = graph.weighted_pagerank(nodes, edges)
+    r = graph.shared_bag_pagerank(memberships(members), "member_id", "group_id")
     r = global_row_number(r, [F.col("rank").desc(), F.col("id").asc()], "position")
     return r.select(F.col("id").alias("group_id"), "rank", "position")
 
