@@ -8,10 +8,10 @@ joined into components.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,6 @@ SIMILARITY = 75
 HUBS = 8
 TRIES = 8
 TURNS = 2
-SIGNED = [("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("bands", pa.list_(pa.int64()))]
 SIGNED_SQL = "n_shingles:long,fingerprint:binary,bands:array<long>"
 
 
@@ -38,34 +37,58 @@ def bands_for(rows: int, recall: float, similarity: float = SIMILARITY / 100) ->
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
 
 
+def _distinct(units: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct shingles of each word list, one list after the
+    other, and how many each has. Fewer than ``SHINGLE`` words are one shingle."""
+    n_words = np.fromiter(map(len, units), np.int64, len(units))
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(units)), np.uint64, n_words.sum())
+    words = np.append(words, np.zeros(SHINGLE, np.uint64))
+    n = np.maximum(n_words - SHINGLE + 1, np.minimum(n_words, 1))
+    unit = np.repeat(np.arange(len(units)), n)
+    place = np.arange(len(unit)) + np.repeat(np.cumsum(n_words - n) - (n_words - n), n)
+    joined = np.zeros(len(unit), np.uint64)
+    for k in range(SHINGLE):
+        mixed = (joined ^ words[place + k]) * np.uint64(0x9E3779B97F4A7C15)
+        joined = np.where(n_words[unit] > k, mixed ^ (mixed >> np.uint64(29)), joined)
+    joined = joined[np.lexsort((joined, unit))]
+    fresh = np.append(True, (joined[1:] != joined[:-1]) | (unit[1:] != unit[:-1]))[:len(unit)]
+    return joined[fresh], np.bincount(unit[fresh], minlength=len(units))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.view(np.int64)))
+
+
 class Signer:
     """Signatures of word lists, alike in every process."""
 
     def __init__(self, bands: int, rows: int):
         draw = np.random.default_rng(20_040_229)
-        self.factors = draw.integers(0, 2 ** 63, bands * rows, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-        self.shifts = draw.integers(0, 2 ** 63, bands * rows, np.uint64)[:, None]
+        self.factors = draw.integers(0, 2 ** 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.shifts = draw.integers(0, 2 ** 63, bands * rows, np.uint64)
         self.mix = draw.integers(0, 2 ** 63, (bands, rows), np.uint64) * np.uint64(2) + np.uint64(1)
         self.salts = draw.integers(0, 2 ** 63, bands, np.uint64)
 
-    def shingles(self, words: list[bytes]) -> np.ndarray:
-        """Hashes of the distinct shingles; of all words at once if there are fewer than ``SHINGLE``."""
-        own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        width = min(SHINGLE, len(words))
-        joined = np.zeros(len(words) - width + 1 if width else 0, np.uint64)
-        for k in range(width):
-            joined = (joined ^ own[k:k + len(joined)]) * np.uint64(0x9E3779B97F4A7C15)
-            joined ^= joined >> np.uint64(29)
-        return np.unique(joined)
-
-    def sign(self, words: list[bytes]) -> tuple[int, bytes, np.ndarray]:
-        """Number of shingles, a digest of the whole set, and a hash for each band."""
-        shingles = self.shingles(words)
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for k in range(0, len(shingles), 4096):
-            least = np.minimum(least, (self.factors * shingles[k:k + 4096] + self.shifts).min(axis=1))
-        bands = ((least.reshape(self.mix.shape) >> np.uint64(7)) * self.mix).sum(axis=1) ^ self.salts
-        return len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), bands.view(np.int64)
+    def sign(self, units: list[list[bytes]]) -> pa.StructArray:
+        """For each word list the number of distinct shingles, a digest of the
+        whole set, and a hash for each band."""
+        shingles, sizes = _distinct(units)
+        some = sizes > 0
+        starts = (np.cumsum(sizes) - sizes)[some]
+        least = np.full((len(units), len(self.factors)), np.iinfo(np.uint64).max, np.uint64)
+        digest = np.zeros((len(units), 2), np.uint64)
+        if len(starts):
+            for k, (factor, shift) in enumerate(zip(self.factors, self.shifts)):
+                least[some, k] = np.minimum.reduceat(shingles * factor + shift, starts)
+            for k in range(2):
+                # Sums of well-mixed members do not depend on their order.
+                mixed = (shingles ^ (shingles >> np.uint64(32))) * self.factors[k]
+                mixed = (mixed ^ (mixed >> np.uint64(29))) * self.factors[k + 1]
+                digest[some, k] = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
+        bands = ((least.reshape(-1, *self.mix.shape) >> np.uint64(7)) * self.mix).sum(axis=2) ^ self.salts
+        columns = [pa.array(sizes, pa.int64()), pa.array([d.tobytes() for d in digest], pa.binary()),
+                   _lists(bands.ravel(), np.full(len(units), len(self.salts)))]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "bands"])
 
 
 def _shingle_set(words: list[bytes]) -> frozenset:
@@ -118,8 +141,7 @@ def _rare_pairs(units: DataFrame, texts: DataFrame) -> DataFrame:
     therefore never meet.
     """
     def make():
-        signer = Signer(1, 1)
-        return lambda column: pa.array([signer.shingles(t.lower().split()).view(np.int64) for t in as_bytes(column)], pa.list_(pa.int64()))
+        return lambda column: _lists(*_distinct([t.lower().split() for t in as_bytes(column)]))
 
     own = stored(texts.join(units.select("unit"), "unit").withColumn("_own", by_block(make, "array<long>")("text"))
                  .select("unit", F.size("_own").alias("n"), F.explode("_own").alias("shingle")), "minhash")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.minhash import SIGNED, SIGNED_SQL, Signer, bands_for, similar_groups
+from huddle.llm.minhash import SIGNED_SQL, Signer, bands_for, similar_groups
 from huddle.llm.texts import as_bytes, by_block, stored
 
 ROWS = 4
@@ -15,12 +14,7 @@ BANDS = bands_for(ROWS, 0.99999)
 
 def _signer():
     signer = Signer(BANDS, ROWS)
-
-    def apply(column: pa.Array) -> pa.Array:
-        signed = [signer.sign(t.lower().split()) for t in as_bytes(column)]
-        return pa.StructArray.from_arrays(
-            [pa.array([s[k] for s in signed], kind) for k, (_, kind) in enumerate(SIGNED)], [name for name, _ in SIGNED])
-    return apply
+    return lambda column: signer.sign([t.lower().split() for t in as_bytes(column)])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.minhash import SIGNED, SIGNED_SQL, Signer, bands_for, similar_groups
+from huddle.llm.minhash import SIGNED_SQL, Signer, bands_for, similar_groups
 from huddle.llm.texts import as_bytes, by_block, stored
 
 ROWS = 3
@@ -18,18 +18,19 @@ MIN_WORDS = 20
 def _signer(min_words: int):
     def make():
         signer = Signer(BANDS, ROWS)
-        kind = pa.list_(pa.struct([("line", pa.int32()), ("n_words", pa.int64()), *SIGNED]))
 
         def apply(column: pa.Array) -> pa.Array:
-            out = []
+            ends, lines, units = [0], [], []
             for text in as_bytes(column):
-                own = []
                 for number, line in enumerate(text.lower().split(b"\n")):
                     words = line.split()
                     if len(words) >= min_words:
-                        own.append((number, len(words), *signer.sign(words)))
-                out.append([dict(zip(("line", "n_words", "n_shingles", "fingerprint", "bands"), p)) for p in own])
-            return pa.array(out, kind)
+                        lines.append(number)
+                        units.append(words)
+                ends.append(len(units))
+            columns = [pa.array(lines, pa.int32()), pa.array(map(len, units), pa.int64()), *signer.sign(units).flatten()]
+            found = pa.StructArray.from_arrays(columns, ["line", "n_words", "n_shingles", "fingerprint", "bands"])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
         return apply
     return make
 
