@@ -15,15 +15,21 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from huddle.operators.upsert import upsert
 from huddle.schemas import MartSpec
 
+#: Column of a keyed table that holds the number of the commit that wrote the row.
+COMMIT = "_commit"
+#: Commits of a keyed table that readers merge before one writes it whole again.
+MERGE_AFTER = 16
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run_id", T.StringType()),
@@ -144,11 +150,51 @@ class VersionedTable:
         return r.parquet(*paths)
 
 
-class MartStore(VersionedTable):
+class KeyedTable(VersionedTable):
+    """A table with one row per key, whose upserts write only the rows they touch.
+
+    Every stored row carries the number of its commit, and readers take the
+    newest row of each key. Once ``MERGE_AFTER`` commits have piled up, the next
+    one writes the whole table, which keeps reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str],
+                 schema: T.StructType | None = None):
+        if schema is not None:
+            schema = T.StructType([*schema.fields, T.StructField(COMMIT, T.LongType())])
+        super().__init__(spark, root, name, schema)
+        self.keys = list(keys)
+
+    def current(self, paths: list[str] | None = None) -> DataFrame:
+        paths = paths if paths is not None else self.current_paths()
+        rows = super().current(paths)
+        if len(paths) > 1:
+            newest = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last(COMMIT))
+            rows = rows.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
+        return rows.drop(COMMIT)
+
+    def upsert(self, batch: DataFrame, run_id: str, update_cols: Sequence[str] | None, now: Column,
+               stamp: str = "processed_at") -> DataFrame:
+        """Merge ``batch`` as run ``run_id``, unless that is committed already.
+        Returns the table afterwards."""
+        last, paths, done = self.state(run_id)
+        if done:
+            return self.current(paths)
+        seq = 0 if last is None else last + 1
+        whole = not paths or len(paths) >= MERGE_AFTER
+        target = self.current(paths) if paths or self.schema is not None else \
+            batch.where("false").withColumn(stamp, F.lit(None).cast("timestamp_ntz"))
+        rows = upsert(target, batch, self.keys, update_cols, now, stamp, touched_only=not whole)
+        folder = self.commit(rows.withColumn(COMMIT, F.lit(seq).cast("long")), run_id,
+                             "replace" if whole else "append", seq=seq)
+        return self.current([folder] if whole else [*paths, folder])
+
+
+class MartStore(KeyedTable):
     """The versions of one mart, typed by its spec."""
 
     def __init__(self, spark: SparkSession, root: str, spec: MartSpec):
-        super().__init__(spark, root, spec.name, spec.schema)
+        super().__init__(spark, root, spec.name, spec.key, spec.schema)
         self.spec = spec
 
     def ensure_exists(self) -> None:

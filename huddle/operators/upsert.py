@@ -3,7 +3,7 @@
 Matched rows are updated unconditionally (a NULL in the batch overwrites the
 stored value), new keys are inserted, other stored rows are kept as they are
 and nothing is deleted. ``processed_at`` is set on every inserted or matched
-row. The merge is one full outer join on the key; presence markers decide
+row. The merge is one outer join on the key; presence markers decide
 each column, so a stored NULL and a missing row are never confused.
 
 A batch with a NULL or repeated key would make the merge ambiguous. The check
@@ -58,22 +58,27 @@ def guard_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str] | None, now: Column, stamp: str = "processed_at",
-           check_keys: bool = True) -> DataFrame:
+           check_keys: bool = True, touched_only: bool = False) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
     ``update_cols=None`` overwrites every data column on a match; a list
     overwrites only those, keeping the rest from the first insert; an empty
-    list only refreshes the stamp. The result has the target's columns.
+    list only refreshes the stamp. The result has the target's columns; with
+    ``touched_only`` it leaves out the stored rows that the batch does not
+    meet, and where a match overwrites everything the target is not even read.
     """
     keys = list(keys)
     data = [c for c in target.columns if c not in keys and c != stamp]
     upd = set(data if update_cols is None else update_cols)
     src = guard_source_keys(source, keys) if check_keys else source
+    ttypes = dict(target.dtypes)
+    if touched_only and upd.issuperset(data):
+        return src.withColumn(stamp, now).select(*[F.col(c).cast(ttypes[c]).alias(c) for c in target.columns])
     t = target.select(*keys, *[F.col(c).alias(f"t_{c}") for c in data + [stamp]],
                       F.lit(True).alias(_IN_T))
     s = src.select(*keys, *[F.col(c).alias(f"s_{c}") for c in data],
                    F.lit(True).alias(_IN_S))
-    j = t.join(s, keys, "full_outer")
+    j = t.join(s, keys, "right" if touched_only else "full_outer")
     in_t, in_s = F.col(_IN_T).isNotNull(), F.col(_IN_S).isNotNull()
     out = [F.col(k) for k in keys]
     for c in data:
@@ -84,5 +89,4 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         out.append(v.alias(c))
     out.append(F.when(in_s, now).otherwise(F.col(f"t_{stamp}")).alias(stamp))
     res = j.select(*out)
-    ttypes = dict(target.dtypes)
     return res.select(*[F.col(c).cast(ttypes[c]).alias(c) for c in target.columns])

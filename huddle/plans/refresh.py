@@ -21,7 +21,6 @@ from huddle.operators.conform import conform
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore
 from huddle.operators.stage import freeze
-from huddle.operators.upsert import upsert
 from huddle.plans import marts as M
 from huddle.schemas import MARTS, MartSpec
 from huddle.sources.files import export_csv
@@ -71,15 +70,10 @@ def upsert_into(store: MartStore, batch: DataFrame, run_id: str, now: Column,
     A run id already committed is skipped. Returns the mart afterwards.
     """
     spec: MartSpec = store.spec
-    last_seq, paths, done = store.state(run_id)
-    if done:
-        return store.current(paths)
     if drop_nulls:
         batch = drop_null_keys(batch, spec.key)
     batch = conform(batch, spec.batch_schema, spec.table.length_limits())
-    merged = upsert(store.current(paths), batch, spec.key, spec.update_cols, now)
-    folder = store.commit(merged, run_id, seq=0 if last_seq is None else last_seq + 1)
-    return store.current([folder])
+    return store.upsert(batch, run_id, spec.update_cols, now)
 
 
 def refresh(spark: SparkSession, raw: RawTables, root: str, run_id: str,

@@ -7,7 +7,7 @@ import pytest
 
 
 from huddle.functions import expressions as X
-from huddle.operators.snapshots import MartStore
+from huddle.operators.snapshots import MERGE_AFTER, KeyedTable, MartStore
 from huddle.operators.upsert import source_key_violations, upsert
 from huddle.plans.refresh import upsert_into
 from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_GROUPS, DIM_TOPICS_BRIDGE
@@ -103,3 +103,27 @@ def test_bridge_touch_only_mart(spark, scratch):
                                DIM_TOPICS_BRIDGE.batch_schema)
     out = {(r[0], r[1]): r for r in upsert_into(store, b2, "run-2", T2()).collect()}
     assert out[(1, 2)]["group_name"] == "G" and out[(3, 4)]["group_name"] == "g3"
+
+
+def test_upsert_writes_only_touched_rows(spark, scratch):
+    store = MartStore(spark, scratch, DIM_TOPICS_BRIDGE)
+    many = spark.range(5000).selectExpr("id group_id", "id topic_id", "'G' group_name", "'T' topic_name", "'C' category_name")
+    upsert_into(store, many, "run-1", T1())
+    after = upsert_into(store, many.where("group_id >= 4995").union(many.selectExpr(
+        "group_id + 5000", "topic_id", "group_name", "topic_name", "category_name").limit(5)), "run-2", T2())
+    assert spark.read.parquet(store.current_path()).count() == 10
+    assert after.count() == store.current().count() == 5005
+    assert store.current().where(f"processed_at = timestamp_ntz'{_ts('2018-01-01 00:15:00')}'").count() == 10
+
+
+def test_many_upserts_match_a_dictionary(spark, scratch):
+    table = KeyedTable(spark, scratch, "t", ["k"])
+    wanted = {}
+    for run in range(MERGE_AFTER + 3):
+        rows = {run % 4: f"a{run}", 10 + run: None}
+        for k, a in rows.items():
+            wanted[k] = (a, wanted[k][1] if k in wanted else f"b{run}")
+        batch = spark.createDataFrame([(k, a, f"b{run}") for k, a in rows.items()], "k bigint, a string, b string")
+        table.upsert(batch, f"run-{run}", ["a"], T1())
+    assert {r["k"]: (r["a"], r["b"]) for r in table.current().collect()} == wanted
+    assert len(table.current_paths()) < MERGE_AFTER
