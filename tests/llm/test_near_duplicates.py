@@ -9,6 +9,7 @@ from huddle.llm.components import components
 from huddle.llm.minhash import _shingle_set, bands_for
 from huddle.llm.near_documents import near_duplicates
 from huddle.llm.paragraphs import repeated_paragraphs
+from tests.llm.conftest import passage
 
 
 def _lowest(vertices, links):
@@ -63,7 +64,22 @@ def test_repeated_paragraphs(odd_rows):
     found = {(r["doc_id"], r["line"]): (r["first_doc_id"], r["first_line"], r["removed"]) for r in repeated_paragraphs(odd_rows).collect()}
     assert found[(9, 1)] == (9, 1, False) and found[(10, 1)] == (9, 1, True)
     assert found[(1, 0)] == (1, 0, False) and found[(3, 0)] == (1, 0, True)
-    assert {i for i, _ in found} == {1, 2, 3, 9, 10}
+    # Document 11 repeats one passage within its only line.
+    assert {i for i, _ in found} == {1, 2, 3, 9, 10, 11}
+    assert found[(11, 0)][:2] == (11, 0)
+
+
+def _removed_words(rows, doc_id):
+    return {w for r in rows if r["doc_id"] == doc_id and r["removed"] for w in range(r["start"], r["start"] + r["n_words"])}
+
+
+def test_a_passage_inside_longer_lines_is_found(spark):
+    shared = passage(0, 100)
+    rows = [(1, f"{passage(100, 90)} {shared} {passage(190, 60)}"), (2, f"{passage(250, 70)} {shared} {passage(320, 75)}")]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = _removed_words(found, 2)
+    assert not _removed_words(found, 1) and len(removed & set(range(70, 170))) >= 40
+    assert len(removed - set(range(70, 170))) <= 10
 
 
 @pytest.mark.parametrize("rows", [3, 4])
