@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.minhash import SIGNED_SQL, Signer, bands_for, similar_groups
+from huddle.llm.minhash import SHINGLE, SIGNED_SQL, SIMILARITY, Signer, bands_for, similar_groups
 from huddle.llm.texts import as_bytes, by_block, stored
 
 ROWS = 3
@@ -28,8 +30,8 @@ SPACE, STOP = _among(b" \t\n\r\v\f"), _among(b".!?")
 def _cut_order(words: list[bytes], opens: np.ndarray) -> np.ndarray:
     """For each word, how early a cut before it is made; lower goes first.
 
-    Sentence and line starts (``opens``) go before other words. Apart from that
-    only the word and its neighbours count, so copies are cut alike.
+    Sentence starts (``opens``) go before other words. Apart from that only the
+    word and its neighbours count, so copies are cut alike, however they are wrapped.
     """
     own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     around = np.concatenate([own[:1], own, own[-1:]])
@@ -38,10 +40,9 @@ def _cut_order(words: list[bytes], opens: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(1)) | (~opens).astype(np.uint64) << np.uint64(63)
 
 
-def _passages(order: np.ndarray, start: int, stop: int, least: int) -> list[tuple[int, int]]:
-    """Cut the words from ``start`` to ``stop`` into passages of ``least`` to
-    ``2 * least - 1`` words; fewer words are one passage."""
-    found, todo = [], [(start, stop)]
+def _passages(order: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Cut a text into passages of ``least`` to ``2 * least - 1`` words."""
+    found, todo = [], [(0, len(order))]
     while todo:
         start, stop = todo.pop()
         if stop - start < 2 * least:
@@ -55,6 +56,13 @@ def _passages(order: np.ndarray, start: int, stop: int, least: int) -> list[tupl
     return found
 
 
+def _nearly(passage: tuple[int, int], line: tuple[int, int]) -> bool:
+    """Whether a passage and a line that it overlaps would count as similar."""
+    (a, b), (c, d) = passage, line
+    both = max(min(b, d) - max(a, c) - SHINGLE + 1, 0)
+    return 100 * both >= SIMILARITY * (b - a + d - c - 2 * (SHINGLE - 1) - both)
+
+
 def _units(text: bytes, least: int) -> tuple[list[list[bytes]], np.ndarray]:
     """The words of each unit of a text, and its place as in ``PLACE_SQL``."""
     words = text.lower().split()
@@ -66,9 +74,15 @@ def _units(text: bytes, least: int) -> tuple[list[list[bytes]], np.ndarray]:
     line = np.searchsorted(np.flatnonzero(characters == ord("\n")), begins)
     new_line = np.append(True, line[1:] != line[:-1])
     borders = np.append(np.flatnonzero(new_line), len(words)).tolist()
-    lines = [(a, b) for a, b in zip(borders, borders[1:]) if b - a >= least]
-    order = _cut_order(words, new_line | np.append(True, STOP[characters[ends[:-1] - 1]]))
-    parts = [p for a, b in lines if b - a >= 2 * least for p in _passages(order, a, b, least)]
+    every_line = list(zip(borders, borders[1:]))
+    lines = [(a, b) for a, b in every_line if b - a >= least]
+    order = _cut_order(words, np.append(True, STOP[characters[ends[:-1] - 1]]))
+    parts = []
+    for a, b in _passages(order, least):
+        around = every_line[bisect_right(borders, (a + b) // 2) - 1]
+        # Such a line stands for the passage; both would be taken for a repeat.
+        if around[1] - around[0] < least or not _nearly((a, b), around):
+            parts.append((a, b))
     start, stop = np.array(lines + parts, np.int64).reshape(-1, 2).T
     places = np.stack([line[start], start, stop - start, begins[start], ends[stop - 1] - begins[start]], axis=1)
     return [words[a:b] for a, b in lines + parts], places
@@ -98,10 +112,10 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """Paragraphs of ``min_words`` words or more that occur again, exactly or
     with a Jaccard similarity of 0.75 or more between their five-word shingles.
 
-    A paragraph is a line of the text. A line of twice ``min_words`` or more is
-    also compared in passages of less than that, cut where the words themselves
-    say so; what it shares with another text is thus found even if the rest of
-    the line differs. A passage has a row of its own, also in a repeated line.
+    A paragraph is a line of the text. The text is also compared in passages of
+    less than twice ``min_words``, cut where the words themselves say so, whatever
+    the line breaks; what two texts share is thus found inside longer lines and
+    across short ones. A passage has a row of its own, also in a repeated line.
 
     Returns (doc_id, line, start, n_words, first_doc_id, first_line, first_start,
     removed): ``line`` and ``start``, the number of words before it in the text,

@@ -82,6 +82,19 @@ def test_a_passage_inside_longer_lines_is_found(spark):
     assert len(removed - set(range(70, 170))) <= 10
 
 
+def test_a_passage_wrapped_into_short_lines_is_found(spark):
+    def wrapped(text, n):
+        words = text.split()
+        return "\n".join(" ".join(words[k:k + n]) for k in range(0, len(words), n))
+
+    shared = passage(0, 120)
+    rows = [(1, f"{passage(200, 7)}\n{wrapped(shared, 12)}"), (2, f"{wrapped(passage(220, 36), 12)}\n{wrapped(shared, 12)}"),
+            (3, f"{passage(300, 30)}\n{wrapped(shared, 9)}")]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not _removed_words(found, 1)
+    assert all(len(_removed_words(found, i) & set(range(start, start + 120))) >= 60 for i, start in ((2, 36), (3, 30)))
+
+
 @pytest.mark.parametrize("rows", [3, 4])
 def test_bands_reach_the_recall(rows):
     assert 1 - (1 - 0.75 ** rows) ** bands_for(rows, 0.999) >= 0.999
