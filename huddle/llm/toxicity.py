@@ -84,7 +84,7 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, n_toxic: int = TOXIC,
     share = {kind: F.count(F.when(F.col("toxic") == kind, 1)) / max(1, sizes.get(kind, 0)) for kind in (0, 1)}
     words = by_block(distinct_words, "array<binary>")("text")
     telling = sample.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("n"), (share[1] / share[0]).alias("lift")) \
+        F.sum("toxic").alias("n"), F.try_divide(share[1], share[0]).alias("lift")) \
         .where((F.col("n") >= LEAST) & (F.coalesce("lift", F.lit(LIFT)) >= LIFT))
     vocabulary = {bytes(r["word"]): k for k, r in enumerate(telling.orderBy("word").collect())}
 

@@ -16,6 +16,13 @@ def test_toxicity_on_held_out_rows(spark, data_dir):
     assert _accuracy(found.where("toxic = 0"), F.col("predicted") == 0) > 0.97
 
 
+def test_a_word_that_only_toxic_examples_hold_is_learned(spark):
+    # Texts made up for the test. The toxic ones are so few that none is among the unlabelled examples.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 12, "you zorgle person").otherwise("a kind person").alias("text"))
+    model = toxicity.train(docs, docs.where("doc_id < 12"), 0.01, n_unlabelled=40)
+    assert model.weights[b"zorgle"] > 0
+
+
 def test_quality_on_held_out_rows(spark, data_dir):
     found = queries.quality_scores(spark, f"{data_dir}/sf0.1").where("held_out").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
     assert _accuracy(found.where("quality = 1"), F.col("predicted") == 1) > 0.95
