@@ -21,11 +21,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and one row of a document that
+    was delivered repeatedly. Null and empty texts are no copies of each other."""
     removed = near_documents.near_duplicates(docs).where("not kept").select("doc_id", "text_key")
     keyed = docs.withColumn("_key", F.xxhash64("text"))
     same = keyed["doc_id"].eqNullSafe(removed["doc_id"]) & (keyed["_key"] == removed["text_key"])
-    return keyed.join(removed, same, "left_anti").select(*docs.columns)
+    left = keyed.join(removed, same, "left_anti")
+    some_text = F.coalesce(F.col("text") != "", F.lit(False))
+    # Few rows are repeated, so only those are brought together with their texts.
+    repeated = keyed.where(some_text).groupBy("doc_id", "_key").count().where("count > 1") \
+        .select(F.col("doc_id").alias("_id"), F.col("_key").alias("_text"))
+    again = some_text & left["doc_id"].eqNullSafe(repeated["_id"]) & (left["_key"] == repeated["_text"])
+    once = left.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, again, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

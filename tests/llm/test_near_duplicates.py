@@ -1,10 +1,12 @@
 """Near-duplicate documents and paragraphs against brute force."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from huddle.llm.components import components
 from huddle.llm.minhash import _shingle_set, bands_for
 from huddle.llm.near_documents import near_duplicates
@@ -95,6 +97,14 @@ def test_a_passage_wrapped_into_short_lines_is_found(spark):
     assert all(len(_removed_words(found, i) & set(range(start, start + 120))) >= 60 for i, start in ((2, 36), (3, 30)))
 
 
+def test_the_pipeline_keeps_one_row_of_a_repeated_document(spark):
+    rows = [(1, passage(0, 60))] * 3 + [(2, passage(0, 60)), (3, passage(100, 60)), (3, passage(200, 60))] \
+        + [(None, passage(300, 60))] * 2 + [(4, None)] * 2 + [(5, "")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()))
+    assert found == Counter({**dict.fromkeys([rows[0], rows[4], rows[5], rows[6]], 1), (4, None): 2, (5, ""): 2})
+
+
 @pytest.mark.parametrize("rows", [3, 4])
 def test_bands_reach_the_recall(rows):
     assert 1 - (1 - 0.75 ** rows) ** bands_for(rows, 0.999) >= 0.999
