@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm import (
+    byte_pairs,
     decontaminate,
     hilbert,
     language,
@@ -115,13 +116,28 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
                         secrets.described(F.col("secrets")).alias("spans"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The file ``name`` in ``folder``, by default that of TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def piece_model(folder: str | None = None) -> bytes:
     """The SentencePiece model in ``folder``, by default that of TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        return f.read()
+    return tokenizer_file("piece_bpe_32k.model", folder)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as piece ids, checked against the sentencepiece library and by decoding."""
     docs = _documents(spark, sf_dir).withColumn("_encoded", pieces.encode(F.col("text"), piece_model()))
     return docs.select("doc_id", F.size("_encoded.ids").alias("n_pieces"), "_encoded.*")
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's byte-level BPE ids and the text that they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = _documents(spark, sf_dir).select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("coded"), ranks), 256).alias("decoded_sha256"))

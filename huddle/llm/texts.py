@@ -4,6 +4,7 @@ interning, and tables that later steps read more than once."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,25 @@ class Interner(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+class Lists:
+    """Lists of whole numbers, numbered in the order in which they were added."""
+
+    def __init__(self) -> None:
+        self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
+
+    def add(self, lists: list[list[int]]) -> None:
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(lists), np.int64, lengths.sum())])
+
+    def joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists ``numbers`` one after the other, and where each ends."""
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths)
+        return self.flat[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(lengths.sum())], ends
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
     """About ``per_label`` rows of each non-null label, chosen by a hash of ``key``.
 
