@@ -10,6 +10,7 @@ secret. Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ RANDOM = "random"
 #: Evidence that a token must bring, in nats: odds of a million to one.
 EVIDENCE = 13.8
 #: Words joined by signs, perhaps with a short number: what names look like.
-IDENTIFIER = r"(?<![A-Za-z0-9+/_-])[A-Za-z]+(?:[/_-][A-Za-z]+)*[0-9]{0,2}(?![A-Za-z0-9+/_-])"
+#: The repeated group is possessive: no word, however long, makes the matcher recurse.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_-])[A-Za-z]+(?:[/_-][A-Za-z]+)*+[0-9]{0,2}(?![A-Za-z0-9+/_-])"
 #: Documents whose words serve as ordinary identifiers in training.
 SAMPLE = 2000
 CODES = 128
@@ -82,20 +84,28 @@ def _evidence(model: list[float], token: Column) -> Column:
     return F.aggregate(_codes(token), F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")), step, lambda done: done["sum"])
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column], neutral: int) -> Column:
+    """Each of the integers ``values`` combined with all before it.
+
+    Every step combines a value with the one 1, 2, 4, ... places before it, so
+    an array of any size takes as many steps as its size has binary digits.
+    """
+    def step(done: Column, k: Column) -> Column:
+        before = F.concat(F.array_repeat(F.lit(neutral), F.call_function("shiftleft", F.lit(1), k)), done)
+        return F.slice(F.zip_with(done, before, combine), 1, F.size(done))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+    return F.when(F.size(values) > 0, F.aggregate(steps, values, step)).otherwise(values)
+
+
 def _spans(text: Column, pattern: str, hits: Column, kind: int, name: str) -> Column:
     """The place of each match in code points, from the lengths of the matches
     and of what ``split`` leaves between them."""
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["hit"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lit(name).alias("name"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
-
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
-    none = F.array().cast(SPANS)
-    found = F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")),
-                        F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
-    return F.when(F.size(hits) > 0, found).otherwise(none)
+    ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.char_length(gap) + F.char_length(hit)), lambda a, b: a + b, 0)
+    found = F.zip_with(ends, hits, lambda end, hit: F.struct(
+        (end - F.char_length(hit)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lit(name).alias("name")))
+    return F.when(F.size(hits) > 0, found).otherwise(F.array().cast(SPANS))
 
 
 def _where(spans: Column, keep: Column) -> Column:
@@ -104,6 +114,15 @@ def _where(spans: Column, keep: Column) -> Column:
     return F.transform(F.filter(pairs, lambda p: p["keep"]), lambda p: p["span"])
 
 
+def _apart(spans: Column, known: Column) -> Column:
+    """For each of the sorted ``spans`` whether it overlaps none of those for which ``known`` holds."""
+    far = (1 << 31) - 1
+    ends = _running(F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b), 0)
+    starts = F.reverse(_running(F.reverse(F.transform(spans, lambda s: F.when(known(s), s["start"]).otherwise(far))), lambda a, b: F.least(a, b), far))
+    return F.transform(F.arrays_zip(spans.alias("span"), ends.alias("before"), starts.alias("after")),
+                       lambda s: (s["before"] <= s["span"]["start"]) & (s["after"] >= s["span"]["end"]))
+
+
 def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     """Add ``known_secrets`` and ``secrets`` to ``docs``: arrays of (start, kind,
     end, name) in code points, the end exclusive, sorted by start and kind.
@@ -123,10 +142,11 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     random = F.when(F.exists("_telling", lambda t: t), _where(
         _spans(text, TOKEN, F.col("_tokens"), len(FORMATS), RANDOM), F.col("_telling"))).otherwise(F.array().cast(SPANS))
     found = found.withColumns({"known_secrets": F.array_sort(F.concat(*known.values())), "_random": random})
-    fresh = F.filter("_random", lambda r: ~F.exists(
-        "known_secrets", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("known_secrets", fresh))) \
-        .drop(*hits, "_values", "_tokens", "_telling", "_random")
+    found = found.withColumn("_all", F.array_sort(F.concat("known_secrets", "_random")))
+    is_known = lambda s: s["kind"] < len(FORMATS)
+    fresh = F.zip_with("_all", _apart(F.col("_all"), is_known), lambda s, apart: F.when(is_known(s) | apart, s))
+    return found.withColumn("secrets", F.when(F.size("_random") > 0, F.filter(fresh, lambda s: s.isNotNull())).otherwise(F.col("known_secrets"))) \
+        .drop(*hits, "_values", "_tokens", "_telling", "_random", "_all")
 
 
 def described(spans: Column) -> Column:
@@ -136,12 +156,12 @@ def described(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by ``MASK``; overlapping spans give one."""
-    def step(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        before = text.substr(done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["text"], before, F.lit(MASK))).otherwise(done["text"]).alias("text"))
-
-    whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                        lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.char_length(text))))
+    reached = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), 0)
+    # What stays lies between the end of all spans so far and the next start.
+    borders = F.arrays_zip(F.concat(F.array(F.lit(0)), reached).alias("start"),
+                           F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.char_length(text))).alias("end"))
+    kept = F.filter(borders, lambda b: b["start"] <= b["end"])
+    # In an array of one, the characters are split once and not for every border.
+    whole = F.transform(F.array(F.split(text, "")), lambda characters: F.array_join(F.transform(
+        kept, lambda b: F.array_join(F.slice(characters, b["start"] + 1, b["end"] - b["start"]), "")), MASK))[0]
     return F.when(F.size(spans) > 0, whole).otherwise(text)
