@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from huddle.llm.texts import Interner, by_block
+from huddle.llm.texts import Interner, Lists, by_block
 
 SPACE = "▁"
 #: Model types and piece types of the file format.
@@ -86,41 +87,43 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen = Interner()
-        self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
+        self.seen, self.ids = Interner(), Lists()
         self.parity = self.restored = np.zeros(0, bool)
 
     def _learn(self, fresh: list[str]) -> None:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
         back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        lengths = np.array([len(i) for i in ids], np.int64)
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.flat = np.concatenate([self.flat, np.fromiter((x for i in ids for x in i), np.int64, lengths.sum())])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids.add(np.fromiter(chain.from_iterable(ids), np.int64, lengths.sum()), lengths)
         self.parity = np.append(self.parity, [a == b for a, b in zip(ids, self.reference.encode(fresh, num_threads=1))])
         self.restored = np.append(self.restored, [a == b for a, b in zip(back, fresh)])
 
     def segments(self, text: str) -> list[str]:
         if not text or not self.cut:
             return [text] if text else []
+        if self.lead and "  " not in text and text[0] != " " != text[-1]:
+            return text.split(" ")
         return [s[len(self.lead):] for s in SEGMENT.findall(self.lead + text)]
 
     def __call__(self, column: pa.Array) -> pa.Array:
         if len(self.seen) > SEGMENTS_KEPT:
             self._forget()
-        numbers = [self.seen.numbers(self.segments(t or "")) for t in column.to_pylist()]
+        segments = [self.segments(t or "") for t in column.to_pylist()]
+        counts = np.append(0, np.cumsum([len(s) for s in segments]))
+        numbers = self.seen.numbers(list(chain.from_iterable(segments)))
         if self.seen.fresh:
             self._learn(self.seen.fresh)
             self.seen.fresh = []
-        every = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
-        lengths = self.lengths[every]
-        ends = np.cumsum(lengths)
-        ids = self.flat[np.repeat(self.starts[every] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        offsets = np.concatenate([[0], np.cumsum([self.lengths[n].sum() for n in numbers])])
+        ids, ends = self.ids.joined(numbers)
+
+        def all_of(flags: np.ndarray) -> pa.Array:
+            wrong = np.append(0, np.cumsum(~flags[numbers]))[counts]
+            return pa.array(np.diff(wrong) == 0)
+
+        offsets = np.append(0, ends)[counts]
         return pa.StructArray.from_arrays([
-            pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32))),
-            pa.array([bool(self.parity[n].all()) for n in numbers], pa.bool_()),
-            pa.array([bool(self.restored[n].all()) for n in numbers], pa.bool_())], ["ids", "parity", "restored"])
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())),
+            all_of(self.parity), all_of(self.restored)], ["ids", "parity", "restored"])
 
 
 def encode(text: Column, model: bytes, threads: int = 2) -> Column:

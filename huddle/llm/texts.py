@@ -4,7 +4,6 @@ interning, and tables that later steps read more than once."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +30,20 @@ def blocks(columns: Sequence[pa.Array], max_bytes: int = BLOCK_BYTES) -> Iterato
         start = stop
 
 
-def by_block(make: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
+def by_block(make: Callable[[], Callable[..., pa.Array]], returns: str, max_bytes: int = BLOCK_BYTES) -> Callable[..., Column]:
     """A column function from one or more text columns to ``returns``.
 
     ``make`` runs once in each task and returns the function that maps one
-    block of rows to as many results. The function counts as nondeterministic
+    block of rows, of about ``max_bytes``, to as many results, which leave the
+    task's memory before the next block. The function counts as nondeterministic
     so that Spark never evaluates it twice for one row.
     """
     def run(batches):
         apply = make()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            parts = [apply(*part) for part in blocks(columns)]
-            yield pa.concat_arrays(parts) if parts else apply(*columns)
+            for part in blocks(columns, max_bytes):
+                yield apply(*part)
 
     def column(*texts: Column) -> Column:
         given = Iterator[tuple[pa.Array, ...]] if len(texts) > 1 else Iterator[pa.Array]
@@ -91,11 +91,11 @@ class Lists:
     def __init__(self) -> None:
         self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
 
-    def add(self, lists: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Add lists that stand in ``values`` one after the other."""
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(lists), np.int64, lengths.sum())])
+        self.flat = np.concatenate([self.flat, values])
 
     def joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists ``numbers`` one after the other, and where each ends."""
