@@ -138,12 +138,17 @@ def topics_bridge(links: DataFrame, groups: DataFrame, topics: DataFrame) -> Dat
         "group_id", "topic_id", "group_name", "topic_name", "category_name")
 
 
+def event_totals() -> list[Column]:
+    """What the venue summary needs to know about the events of a venue."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.count("event_id").alias("n_events"),
+            F.sum(F.coalesce("maybe_rsvp_count", F.lit(0))).alias("rsvps")]
+
+
 def venue_event_totals(events: DataFrame) -> DataFrame:
-    """Per venue_id: event rows and maybe-RSVPs (NULL as 0)."""
+    """Per venue_id: event rows, those with an event id, and maybe-RSVPs (NULL as 0)."""
     return (events.where(F.col("venue_id").isNotNull())
             .groupBy("venue_id")
-            .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.sum(F.coalesce("maybe_rsvp_count", F.lit(0))).alias("rsvps")))
+            .agg(*event_totals()))
 
 
 def venue_summary(venues: DataFrame, events: DataFrame) -> DataFrame:
@@ -161,7 +166,10 @@ def venue_summary(venues: DataFrame, events: DataFrame) -> DataFrame:
 
 def venue_summary_from_totals(venues: DataFrame, totals: DataFrame,
                               keep_unmatched: bool = False) -> DataFrame:
-    """The venue summary from per-venue totals (venue_id, n_events, rsvps).
+    """The venue summary from per-venue totals (venue_id, n_rows, n_events, rsvps).
+
+    A row without an event id is no event held, but its RSVPs count and it weighs
+    in the rating.
 
     With ``keep_unmatched`` every venue appears (0 events when it has no
     totals); otherwise only venues present in ``totals``.
@@ -170,12 +178,13 @@ def venue_summary_from_totals(venues: DataFrame, totals: DataFrame,
         "venue_id", "venue_name", "city", "state", "rating")
     j = v.join(totals, "venue_id", "left" if keep_unmatched else "inner").select(
         "venue_id", "venue_name", "city", "state", "rating",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         F.coalesce("n_events", F.lit(0)).alias("n_events"),
         F.coalesce("rsvps", F.lit(0)).alias("rsvps"),
     )
     # A venue row with no events still contributes its rating once (left join
-    # yields one row), so its weight is max(n_events, 1).
-    w = F.greatest(F.col("n_events"), F.lit(1))
+    # yields one row), so its weight is max(n_rows, 1).
+    w = F.greatest(F.col("n_rows"), F.lit(1))
     agg = j.groupBy("venue_id", "venue_name", "city", "state").agg(
         F.sum("n_events").alias("total_events_held"),
         F.sum(F.when(F.col("rating").isNotNull(), F.col("rating") * w)).alias("_rating_sum"),
