@@ -42,6 +42,10 @@ def source_key_violations(source: DataFrame, keys: Sequence[str], mart: str) ->
 def guard_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass ``source`` through, raising at run time on a NULL or repeated key."""
     keys = list(keys)
+    if len(keys) > 1:
+        # A batch joined on a part of its key is still dealt by that part, and all
+        # rows of, say, a very large group would be checked in one task.
+        source = source.repartition(*keys)
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     bad_null = None
     for k in keys:

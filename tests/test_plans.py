@@ -44,3 +44,22 @@ def test_event_scan_reads_few_columns_and_pushes_filters(spark, sf):
     widest = max(s.count(":") - 1 for s in scans)
     assert widest <= 10, scans
     assert "PushedFilters: [IsNotNull(event_name), IsNotNull(group_id)]" in plan
+
+
+@pytest.mark.parametrize("name", ["fact_membership_engagement_batch", "dim_topics_bridge_batch"])
+def test_rows_of_a_large_group_are_spread_before_the_key_check(spark, sf, name):
+    """Joined by group or topic, the batch is dealt anew by its whole key."""
+    from huddle.operators.upsert import guard_source_keys
+    from huddle.schemas import DIM_TOPICS_BRIDGE, FACT_MEMBERSHIP_ENGAGEMENT
+
+    spec = {s.name: s for s in (DIM_TOPICS_BRIDGE, FACT_MEMBERSHIP_ENGAGEMENT)}[name.removesuffix("_batch")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            guard_source_keys(getattr(jobs, name)(spark, sf), spec.key).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_join = buf.getvalue().split("SortMergeJoin")[0]
+    assert "Exchange hashpartitioning(" in above_join[above_join.rindex("Window ["):]
