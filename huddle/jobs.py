@@ -21,15 +21,17 @@ from huddle.operators.conform import type_violations
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore, VersionedTable
 from huddle.operators.upsert import source_key_violations
-from huddle.plans import audits, estimates, evaluation, marts as M, models, network, reports
-from huddle.plans.refresh import RawTables, freshness, refresh, upsert_into
-from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_MEMBERS, EVENTS_ANALYTICS, TableSpec
+from huddle.plans import audits, estimates, evaluation, marts as M, models, network, places, reports
+from huddle.plans.changes import hold_back
+from huddle.plans.refresh import RawTables, freshness, refresh, stamped_keys, upsert_into
+from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_MEMBERS, EVENTS_ANALYTICS, VENUES_RAW, TableSpec
 from huddle.session import work_folder
 from huddle.sources.landing import parse_lines, quarantine_lines
 from huddle.sources.tables import read_raw
 
 AS_OF = dt.date(2018, 1, 1)
 T1 = dt.datetime(2018, 1, 1, 0, 0, 0)
+T2 = dt.datetime(2018, 1, 1, 0, 15, 0)
 
 
 def _r(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -119,6 +121,42 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return freshness(marts)
 
 
+def refresh_marts_two_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Two refreshes with run ids of their own, a quarter of an hour apart; returns
+    every row of the six marts by its key, with the stamp of the run that last wrote it."""
+    out = work_folder(spark, "two-refreshes")
+    raw = RawTables.load(spark, root)
+    for run_id, now in (("r1", T1), ("r2", T2)):
+        marts = refresh(spark, raw, f"{out}/marts", run_id, now, export_to=f"{out}/export")
+    return stamped_keys(marts)
+
+
+def venue_delivery_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Take delivered venue lines into the venue table and bring the venue mart up to date.
+
+    Good lines are appended to the table, bad ones go to quarantine with their
+    reasons. Venues with conflicting rows are listed and held back: what the mart
+    knows of them stays as it is. Returns the mart.
+    """
+    out = work_folder(spark, "venue-delivery")
+    venues, events = _r(spark, root, "venues_raw", "events_raw")
+    table = VersionedTable(spark, out, "venues_raw", VENUES_RAW.schema)
+    store = MartStore(spark, out, AGG_VENUE_GEOMARKETING)
+    held_back = VersionedTable(spark, out, "held_back")
+    lines = spark.read.parquet(f"{root}/landing_csv_lines.parquet")
+
+    def bring_up_to_date(run_id: str, now: dt.datetime) -> DataFrame:
+        batch, held = hold_back(M.venue_summary(table.current(), events), ["venue_id"], store.name)
+        held_back.commit(held, run_id)
+        return upsert_into(store, batch, run_id, X.timestamp_literal(now))
+
+    table.commit(venues, "stored")
+    bring_up_to_date("before", T1)
+    table.commit(parse_lines(lines).drop("file_name", "line_no"), "delivery", "append")
+    VersionedTable(spark, out, "venues_raw_rejects").commit(quarantine_lines(lines), "delivery")
+    return bring_up_to_date("after", T2)
+
+
 def upsert_first_run(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the venue summary into a mart that does not exist yet, then
     apply an empty batch; returns the mart."""
@@ -250,6 +288,23 @@ def premium_revenue_by_group(spark, root):
     return reports.premium_revenue_by_group(*_r(spark, root, "events_raw"))
 
 
+def member_retention_cohorts(spark, root):
+    return reports.member_retention_cohorts(*_r(spark, root, "members_raw"))
+
+
+def event_local_audience(spark, root):
+    return places.event_local_audience(*_r(spark, root, "events_raw", "venues_raw", "members_raw", "members_topics_raw",
+                                           "groups_topics_raw"))
+
+
+def venue_double_bookings(spark, root):
+    return places.venue_double_bookings(*_r(spark, root, "events_raw", "past_events_raw"))
+
+
+def venue_heatmap_cells(spark, root):
+    return places.venue_heatmap_cells(*_r(spark, root, "venues_raw", "events_raw"))
+
+
 # Network ------------------------------------------------------------------
 
 def group_overlap_shared_members(spark, root):
@@ -304,7 +359,7 @@ def near_duplicate_group_descriptions(spark, root):
 # Models -------------------------------------------------------------------
 
 def event_rsvp_model(spark, root):
-    return models.event_rsvp_model(*_r(spark, root, "events_raw", "groups_raw", "venues_raw"),
+    return models.event_rsvp_model(*_r(spark, root, "past_events_raw", "events_raw", "groups_raw", "venues_raw"),
                                    model_path=work_folder(spark, "event-rsvp-model"))
 
 
@@ -329,7 +384,7 @@ def group_growth_forecast(spark, root):
 def event_rsvp_model_report(spark, root):
     """Held-out RMSE of the RSVP model next to the training-mean baseline."""
     path = work_folder(spark, "event-rsvp-report")
-    models.event_rsvp_model(*_r(spark, root, "events_raw", "groups_raw", "venues_raw"),
+    models.event_rsvp_model(*_r(spark, root, "past_events_raw", "events_raw", "groups_raw", "venues_raw"),
                             model_path=path).count()
     return spark.read.json(f"{path}/metrics")
 

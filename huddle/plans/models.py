@@ -46,13 +46,13 @@ def event_features(events: DataFrame, groups: DataFrame, venues: DataFrame) -> D
         "event_time", "maybe_rsvp_count")
     g = M.group_lookup(groups, "members", "category_name", "rating")
     v = dedup(venues.where(F.col("venue_id").isNotNull()).select(
-        "venue_id", F.col("rating").alias("venue_rating")), ["venue_id"])
+        "venue_id", F.col("rating").alias("venue_rating"), X.normalise_city("city").alias("venue_city")), ["venue_id"])
     j = e.join(g, "group_id").join(v, "venue_id", "left")
     j = dedup(j, ["event_id"])
     t = F.col("event_time")
     return j.select(
         "event_id", "maybe_rsvp_count",
-        F.coalesce("category_name", F.lit("")).alias("category"),
+        F.coalesce("category_name", F.lit("")).alias("category"), F.coalesce("venue_city", F.lit("")).alias("venue_city"),
         *_num("members", "group_members"), *_num("rating", "group_rating"),
         *_num("venue_rating", "venue_rating"), *_num("fee_amount", "fee"),
         *_num("rsvp_limit", "rsvp_limit"), *_num("duration", "duration"),
@@ -65,28 +65,45 @@ def is_held_out(event_id: Column) -> Column:
     return F.substring(event_id, -1, 1).isin(*HELD_OUT_ENDINGS)
 
 
-def event_rsvp_model(events: DataFrame, groups: DataFrame, venues: DataFrame,
+#: A city's mean count is drawn towards that of all events as by this many events.
+CITY_PRIOR = 20
+
+
+def event_rsvp_model(past_events: DataFrame, events: DataFrame, groups: DataFrame, venues: DataFrame,
                      model_path: str | None = None, max_iter: int = 40,
                      max_depth: int = 4) -> DataFrame:
-    """Fit gradient-boosted trees for maybe-RSVPs and score every batch event.
+    """Fit gradient-boosted trees for maybe-RSVPs on past events; score these and the new ones.
 
-    Events whose id ends in one of ``HELD_OUT_ENDINGS`` are held out and never
+    New events are those of ``events`` that are not among the past ones; their own
+    counts are never used. Past events whose id ends in one of ``HELD_OUT_ENDINGS`` are held out and never
     trained on. A hash of the event id splits the remaining labelled events
     into a fitting part (80%) and a validation part; the trees are fitted on
     the first, and the prediction is ``a * trees + (1 - a) * mean`` with the
     weight ``a`` in 0, 0.25, ..., 1 that gives the lowest validation error,
     kept only if it beats the mean clearly; a feature set that carries no
-    signal thus falls back to the training mean instead of fitting noise. With ``model_path`` the fitted pipeline is
-    saved there and ``metrics`` beside it reports held-out RMSE next to the
-    training-mean baseline. Returns event_id, predicted (>= 0) and held_out.
+    signal thus falls back to the training mean instead of fitting noise. A venue's
+    city enters by its mean count in the fitting part. With ``model_path`` the fitted pipeline is saved there and ``metrics`` beside it reports held-out RMSE next to the
+    training-mean baseline. Returns event_id, predicted (>= 0) and held_out, which is
+    null for new events.
     """
-    f = event_features(events, groups, venues).withColumn("held_out", is_held_out(F.col("event_id")))
-    feats = [c for c in f.columns if c not in ("event_id", "maybe_rsvp_count", "category",
-                                                 "held_out")]
+    past = event_features(past_events, groups, venues).withColumn("held_out", is_held_out(F.col("event_id")))
+    new = event_features(events, groups, venues).join(past, "event_id", "left_anti") \
+        .withColumns({"maybe_rsvp_count": F.lit(None).cast("bigint"), "held_out": F.lit(None).cast("boolean")})
+    f = past.unionByName(new)
+    feats = [c for c in f.columns if c not in ("event_id", "maybe_rsvp_count", "category", "venue_city",
+                                                 "held_out")] + ["city_mean"]
     labelled = f.where(~F.col("held_out") & F.col("maybe_rsvp_count").isNotNull()) \
         .withColumn("label", F.col("maybe_rsvp_count").cast("double")) \
         .withColumn("_val", unit_hash("rsvp-validation", ["event_id"]) < F.lit(0.2))
     fit = labelled.where(~F.col("_val"))
+    mean = fit.agg(F.avg("label")).first()[0] or 0.0
+    cities = fit.groupBy("venue_city").agg(
+        ((F.sum("label") + CITY_PRIOR * mean) / (F.count(F.lit(1)) + CITY_PRIOR)).alias("city_mean"))
+
+    def with_city(rows: DataFrame) -> DataFrame:
+        return rows.join(cities, "venue_city", "left").fillna(mean, ["city_mean"])
+
+    f, labelled, fit = with_city(f), with_city(labelled), with_city(fit)
     # A split on the category needs a bin for each value, and one for unseen ones.
     categories = fit.select("category").distinct().count() + 1
     pipe = Pipeline(stages=[
@@ -97,7 +114,6 @@ def event_rsvp_model(events: DataFrame, groups: DataFrame, venues: DataFrame,
                      stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8),
     ])
     model = pipe.fit(fit)
-    mean = fit.agg(F.avg("label")).first()[0] or 0.0
     weights = [0.0, 0.25, 0.5, 0.75, 1.0]
     val = model.transform(labelled.where(F.col("_val")))
     errs = val.agg(*[F.avg((F.lit(w) * F.col("prediction") + F.lit((1 - w) * mean)

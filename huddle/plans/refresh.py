@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from huddle.operators.conform import conform
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore
 from huddle.operators.stage import freeze
+from huddle.operators.upsert import key_text
 from huddle.plans import marts as M
 from huddle.schemas import MARTS, MartSpec
 from huddle.sources.files import export_csv
@@ -134,5 +136,12 @@ def freshness(marts: dict[str, DataFrame]) -> DataFrame:
     return u.distinct().orderBy(F.col("processed_at").desc_nulls_first(), "tabla")
 
 
+def stamped_keys(marts: dict[str, DataFrame]) -> DataFrame:
+    """Every row of every mart by its key: tabla, key_text, processed_at."""
+    parts = [df.select(F.lit(name.upper()).alias("tabla"), key_text(MARTS[name].key).alias("key_text"), "processed_at")
+             for name, df in marts.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: MartStore(spark, root, spec).current() for name, spec in MARTS.items()}

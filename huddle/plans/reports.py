@@ -228,6 +228,16 @@ def latest_event_version(events: DataFrame) -> DataFrame:
         "event_id", "updated", "maybe_rsvp_count", "event_status", "versions")
 
 
+def member_retention_cohorts(members: DataFrame) -> DataFrame:
+    """Members by the month they first joined, and how many of them were last seen at
+    least 30, 90 and 365 days after that day, over all their memberships."""
+    seen = members.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.to_date(F.min("joined")).alias("first"), F.to_date(F.max("visited")).alias("last")).where(F.col("first").isNotNull())
+    days = F.datediff("last", "first")
+    return seen.groupBy(F.trunc("first", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("members"), *[F.count_if(days >= n).alias(f"kept_{n}") for n in (30, 90, 365)])
+
+
 def event_status_summary(events: DataFrame) -> DataFrame:
     """Events and raw rows per status, trimmed and lower-cased so that spellings
     of one status count together."""
