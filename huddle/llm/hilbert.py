@@ -20,18 +20,22 @@ from pyspark.sql import types as T
 
 from huddle.llm.texts import stored
 
-PREFIX_BYTES = 7
+def _text_borders(df: DataFrame, name: str, cells: int) -> list[str]:
+    """The values at which about equal shares of the rows begin, compared as a whole.
 
-
-def _ordinal(df: DataFrame, name: str, low, high) -> Column:
-    """A number that rises with the column's value. For strings it is the value
-    of the bytes after the prefix that all values share."""
-    if not isinstance(df.schema[name].dataType, T.StringType):
-        return F.col(name).cast("double")
-    low, high = (low or "").encode(), (high or "").encode()
-    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    tail = F.rpad(F.substring(F.col(name).cast("binary"), shared + 1, PREFIX_BYTES), PREFIX_BYTES, F.lit(b"\0"))
-    return F.conv(F.hex(tail), 16, 10).cast("double")
+    Distinct values are sorted in ranges, of which only the first value and the
+    number of rows are brought together.
+    """
+    values = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = values.repartitionByRange(8 * cells, name).groupBy(F.spark_partition_id()).agg(F.min(name).alias("low"), F.sum("_n").alias("n"))
+    found = sorted(((r["low"], r["n"]) for r in ranges.collect()), key=lambda r: r[0].encode())
+    total, before, borders = sum(n for _, n in found), 0, []
+    for low, n in found:
+        # A range opens a cell if a border between equal shares lies in it.
+        if before and (before + n / 2) * cells // total > len(borders):
+            borders.append(low)
+        before += n
+    return borders
 
 
 def quantised(df: DataFrame, dims: Sequence[str], bits: int) -> list[Column]:
@@ -40,15 +44,17 @@ def quantised(df: DataFrame, dims: Sequence[str], bits: int) -> list[Column]:
     The cell borders are quantiles over all rows, so that skewed values still
     fill the grid. Null comes first, with the smallest values.
     """
-    ends = df.agg(*[f(F.col(d)).alias(f"{n}_{i}") for i, d in enumerate(dims)
-                    for n, f in (("low", F.min), ("high", F.max))]).first()
-    numbers = [_ordinal(df, d, ends[f"low_{i}"], ends[f"high_{i}"]) for i, d in enumerate(dims)]
+    texts = [d for d in dims if isinstance(df.schema[d].dataType, T.StringType)]
     shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
-    borders = df.agg(*[F.percentile_approx(n, shares, 10_000).alias(str(i)) for i, n in enumerate(numbers)]).first()
+    numbers = {d: F.col(d).cast("double") for d in dims if d not in texts}
+    found = df.agg(F.count(F.lit(1)), *[F.percentile_approx(n, shares, 10_000).alias(d) for d, n in numbers.items()]).first()
     cells = []
-    for i, n in enumerate(numbers):
-        above = [F.when(n > F.lit(b), 1).otherwise(0) for b in sorted(set(borders[i] or []))]
-        cells.append(sum(above, F.lit(0)).cast("long"))
+    for d in dims:
+        if d in texts:
+            above = [F.col(d) >= b for b in _text_borders(df, d, 2 ** bits)]
+        else:
+            above = [numbers[d] > b for b in sorted(set(found[d] or []))]
+        cells.append(sum((F.when(a, 1).otherwise(0) for a in above), F.lit(0)).cast("long"))
     return cells
 
 
@@ -93,7 +99,9 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], ties: Sequence[str], shar
     Adds ``curve`` (the curve index), ``shard`` (0 to ``shards`` - 1) and
     ``slot`` (0, 1, ... within the shard). Shard sizes differ by one row at
     most. ``ties`` order the rows of one cell; rows equal in all of them are
-    interchangeable. With fewer rows than shards, the last shards are empty.
+    interchangeable. With fewer rows than shards, the last shards are empty, and
+    an empty table stays empty. Other columns pass unchanged, but for those named
+    like an added one, which are replaced. Null is the smallest value of a dimension.
     """
     laid = with_curve_index(df, quantised(df, dims, bits), bits, "curve")
     order = ["curve", *ties]
@@ -119,3 +127,14 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], ties: Sequence[str], shar
         "shard": F.when(rest < 0, F.floor(F.col("_position") / (size + 1))).otherwise(longer + F.floor(rest / size)).cast("int"),
         "slot": F.when(rest < 0, F.col("_position") % (size + 1)).otherwise(rest % size),
     }).drop("_part", "_place", "_before", "_position")
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write every shard to files of its own below ``path``, in folders ``shard=0``, ...
+
+    A large shard has several files, each a run of its slots. Each file thus has
+    narrow ranges in all dimensions, and a reader that filters on any of them
+    skips the files whose minimum and maximum exclude the wanted values.
+    """
+    order = ["shard", "slot"]
+    sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)

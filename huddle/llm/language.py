@@ -7,7 +7,6 @@ the family, and one for each pair of related languages votes within it.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -20,8 +19,6 @@ from huddle.llm.texts import alphanumeric_words, as_bytes, by_block, labelled_sa
 
 #: Documents of each language that the classifier learns from.
 PER_LANGUAGE = 800
-#: Languages with fewer examples are not learned.
-LEAST = 5
 SUBWORDS = Subwords(sizes=(1, 2, 3), bits=12)
 
 #: Families of languages by ISO 639-1 code. Any other language is a family of its own.
@@ -69,7 +66,7 @@ class Identifier:
 
     @classmethod
     def fit(cls, shares: np.ndarray, languages: np.ndarray) -> Identifier:
-        known = sorted(x for x in set(languages.tolist()) if (languages == x).sum() >= LEAST)
+        known = sorted(set(languages.tolist()))
         family = np.array([FAMILY.get(x, x) for x in languages.tolist()])
         families = sorted({FAMILY.get(x, x) for x in known})
         if not known:
@@ -102,9 +99,6 @@ class Identifier:
         return np.array(self.languages, object)[each.argmax(axis=1)], each.max(axis=1)
 
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 def train(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Identifier:
     """Learn from (doc_id, text, lang), with about ``per_language`` rows of each
     language. Rows without a language are ignored."""
@@ -124,7 +118,7 @@ def identify(model: Identifier, text: Column) -> Column:
 
         def apply(column: pa.Array) -> pa.Array:
             texts = as_bytes(column)
-            readable = np.array([bool(sums and LETTER.search(t.decode())) for t in texts], bool)
+            readable = np.array([bool(sums) and any(map(str.isalpha, t.decode())) for t in texts], bool)
             names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
             if readable.any():
                 margins = sums([alphanumeric_words(t) for t, ok in zip(texts, readable) if ok]) + model.biases

@@ -36,7 +36,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def texts_of(wanted: DataFrame) -> DataFrame:
         rows = units.select("unit", "doc_id", "text_key").join(wanted, "unit").dropDuplicates(["unit"])
         same = keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"])
-        return keyed.join(rows, same).select("unit", "text")
+        # A row that was delivered repeatedly is compared once.
+        return keyed.join(rows, same).groupBy("unit").agg(F.any_value("text").alias("text"))
 
     groups = similar_groups(units, texts_of)
     rows = units.select("doc_id", "text_key", "n_shingles", "fingerprint")

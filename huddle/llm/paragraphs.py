@@ -132,7 +132,8 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         rows = units.select("unit", "doc_id", "text_key", "from_byte", "n_bytes").join(wanted, "unit")
         same = keyed["doc_id"].eqNullSafe(rows["doc_id"]) & (keyed["text_key"] == rows["text_key"])
         part = F.substring(F.col("text").cast("binary"), F.col("from_byte") + 1, F.col("n_bytes"))
-        return keyed.join(rows, same).select("unit", part.cast("string").alias("text"))
+        # A row that was delivered repeatedly is compared once.
+        return keyed.join(rows, same).groupBy("unit").agg(F.any_value(part.cast("string")).alias("text"))
 
     groups = similar_groups(units, texts_of)
     place = F.struct("doc_id", "start", "n_words", "line", "text_key")

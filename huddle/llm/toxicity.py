@@ -21,7 +21,8 @@ from huddle.llm.texts import alphanumeric_words, as_bytes, by_block, labelled_sa
 #: Documents of each kind that the classifier learns from.
 TOXIC = 2000
 UNLABELLED = 6000
-#: A word must occur in this many of the toxic examples to be a feature.
+#: A word must occur in this many of the toxic examples to be a feature, or in a
+#: fifth of them where these are few, and at least in two.
 LEAST = 8
 #: ... and so many times more often there than in unlabelled documents.
 LIFT = 2.0
@@ -69,7 +70,7 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, n_toxic: int = TOXIC,
     """Learn from ``docs`` (doc_id, text) and the ids of confirmed toxic documents.
 
     About ``n_toxic`` of the confirmed documents and ``n_unlabelled`` of all
-    documents are used. Features are words that occur in at least ``LEAST`` of
+    documents are used. Features are words that occur in enough (see ``LEAST``) of
     the toxic examples, ``LIFT`` times as often as in the unlabelled ones.
     """
     known = labelled_sample(toxic.select("doc_id").distinct().withColumn("toxic", F.lit(1)), "toxic", n_toxic)
@@ -81,11 +82,12 @@ def train(docs: DataFrame, toxic: DataFrame, prior: float, n_toxic: int = TOXIC,
         return lambda column: pa.array([sorted(set(alphanumeric_words(t))) for t in as_bytes(column)], pa.list_(pa.binary()))
 
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    least = max(2, min(LEAST, sizes.get(1, 0) // 5))
     share = {kind: F.count(F.when(F.col("toxic") == kind, 1)) / max(1, sizes.get(kind, 0)) for kind in (0, 1)}
     words = by_block(distinct_words, "array<binary>")("text")
     telling = sample.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("n"), F.try_divide(share[1], share[0]).alias("lift")) \
-        .where((F.col("n") >= LEAST) & (F.coalesce("lift", F.lit(LIFT)) >= LIFT))
+        .where((F.col("n") >= least) & (F.coalesce("lift", F.lit(LIFT)) >= LIFT))
     vocabulary = {bytes(r["word"]): k for k, r in enumerate(telling.orderBy("word").collect())}
 
     def known_words():

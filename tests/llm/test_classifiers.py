@@ -57,3 +57,12 @@ def test_nothing_to_learn_from(docs):
     assert toxicity.train(none, none, 0.1).weights == {}
     assert docs.select(language.identify(language.train(none), F.col("text")).alias("f")).where("f.lang != 'und'").count() == 0
     assert docs.select(quality.score(quality.train(docs, docs.where(F.lit(False)).select("doc_id", F.lit(1).alias("label"))), F.col("text")).alias("s")).where("s != 0.5").count() == 0
+
+
+def test_rare_languages_are_learned_and_number_signs_are_no_letters(spark):
+    # Texts made up for the test.
+    rows = [(k, "the cat and the dog went to the old house", "en") for k in range(40)] + [(50, "собака и кошка идут домой", "ru")]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["½", "² ①", "", None, "собака и кошка", "the dog and the cat"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(language.identify(model, F.col("text"))["lang"]).collect()
+    assert [r[0] for r in found] == ["und"] * 4 + ["ru", "en"]
