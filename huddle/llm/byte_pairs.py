@@ -23,7 +23,11 @@ from pyspark.sql import Column
 from huddle.llm.texts import Interner, Lists, as_bytes, by_block
 
 #: A task forgets its words when it has seen this many, to bound its memory.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 200_000
+#: Text that is encoded at a time; the arrays for it take some sixty times as much.
+BLOCK_BYTES = 1 << 20
+#: Words up to this many bytes are merged side by side.
+SHORT_WORD = 100
 ENCODED = "struct<ids:array<int>,ends:array<int>>"
 
 #: Kinds of characters. The last four depend on what follows: white space with
@@ -75,8 +79,8 @@ def word_starts(points: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     last = white & ~np.append(white[1:] | (kinds[1:] == BREAK), True)
     kinds[last] += LAST_SPACE - SPACE
     at = np.flatnonzero(points == ord("'"))
-    after = np.append(points, [0, 0])
-    one, two = after[at + 1], after[at + 2]
+    later = np.append(points, [0, 0])
+    one, two = later[at + 1], later[at + 2]
     kinds[at[np.isin(one, [ord(c) for c in "stmd"])]] = SHORT
     pair = np.zeros(len(at), bool)
     for a, b in ("re", "ve", "ll"):
@@ -84,18 +88,19 @@ def word_starts(points: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     kinds[at[pair]] = LONG
     # The text in rows of equal length, read column by column; a break fills it up.
     width = int(len(kinds) ** 0.5) + 1
-    columns = np.pad(kinds, (0, -len(kinds) % width), constant_values=BREAK).reshape(-1, width).T.astype(np.intp) * len(STATES)
-    table = AUTOMATON.ravel()
+    columns = np.pad(kinds, (0, -len(kinds) % width), constant_values=BREAK).reshape(-1, width).T * np.uint8(len(STATES))
+    table = AUTOMATON.ravel().astype(np.intp)
+    after = table & (STARTS - 1)
     after_row = np.tile(np.arange(len(STATES)), (columns.shape[1], 1))
     for column in columns:
-        after_row = table[column[:, None] + after_row] & (STARTS - 1)
+        after_row = after.take(column[:, None] + after_row)
     state = np.zeros(columns.shape[1], np.intp)
     for row in range(1, len(state)):
         state[row] = after_row[row - 1, state[row - 1]]
     found = np.empty(columns.shape, np.uint8)
     for place, column in zip(found, columns):
-        place[:] = table[column + state]
-        state = place & (STARTS - 1)
+        here = column + state
+        place[:], state = table.take(here), after.take(here)
     return np.flatnonzero(found.T.ravel()[:len(kinds)] & STARTS)
 
 
@@ -134,6 +139,48 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Merger:
+    """Merges many short words at once, one pair of each in every step."""
+
+    #: The rank of neighbours that make up no token.
+    NONE = 1 << 31
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks.get(bytes([b]), 0) for b in range(256)], np.int64)
+        joined = sorted((ranks[token[:cut]] << 32 | ranks[token[cut:]], rank) for token, rank in ranks.items()
+                        for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
+        self.keys, self.values = np.array([*joined, (1 << 63 - 1, self.NONE)], np.int64).T.copy()
+
+    def _joined(self, left: np.ndarray, right: np.ndarray, same_word: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        place = np.searchsorted(self.keys, key)
+        return np.where(same_word & (self.keys[place] == key), self.values[place], self.NONE)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and how many each has."""
+        ids = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        pairs = self._joined(ids, np.append(ids[1:], 0), np.append(word[1:] == word[:-1], False)) if len(ids) else ids
+        done = [(word[:0], ids[:0])]
+        while len(ids):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            # Of equal ranks the leftmost is the lowest.
+            rank, at = np.divmod(np.minimum.reduceat(pairs * len(ids) + np.arange(len(ids)), first), len(ids))
+            kept = np.repeat(rank < self.NONE, np.diff(np.append(first, len(ids))))
+            done.append((word[~kept], ids[~kept]))
+            at, rank = at[rank < self.NONE], rank[rank < self.NONE]
+            ids[at] = rank
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            ids, word, pairs = ids[kept], word[kept], pairs[kept]
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(ids) - 1)
+                pairs[left] = self._joined(ids[left], ids[right], (word[left] == word[right]) & (left < right))
+        word, ids = map(np.concatenate, zip(*done))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
 class Encoder:
     """Encodes blocks of texts; keeps the ids of the words it has met."""
 
@@ -141,8 +188,20 @@ class Encoder:
         self.ranks = ranks
         self.lengths = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.merger = Merger(ranks)
         self.words, self.ids = Interner(), Lists()
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of new words. A long word has a merging of its own, whose
+        time does not grow with the square of its length."""
+        ids, lengths = self.merger([w if len(w) <= SHORT_WORD else b"" for w in words])
+        long = [k for k, w in enumerate(words) if len(w) > SHORT_WORD]
+        before = np.append(0, np.cumsum(lengths))[long]
+        own = [merge(words[k], self.ranks) for k in long]
+        lengths[long] = [len(i) for i in own]
+        ids = np.insert(ids, np.repeat(before, lengths[long]), [i for part in own for i in part])
+        self.ids.add(ids, lengths)
+
     def __call__(self, column: pa.Array) -> pa.Array:
         if len(self.words) > WORDS_KEPT:
             self.words, self.ids = Interner(), Lists()
@@ -157,7 +216,7 @@ class Encoder:
         own[np.searchsorted(starts, breaks)] = False
         starts, stops = starts[own], stops[own]
         numbers = self.words.numbers([text[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
-        self.ids.add([merge(word, self.ranks) for word in self.words.fresh])
+        self._learn(self.words.fresh)
         self.words.fresh = []
         ids, ends = self.ids.joined(numbers)
         offsets = np.append(0, ends)[np.append(0, np.searchsorted(starts, breaks))]
@@ -168,32 +227,49 @@ class Encoder:
         return pa.StructArray.from_arrays(lists, ["ids", "ends"])
 
 
+class Decoder:
+    """Puts every token where its end says."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = sorted(ranks, key=ranks.get)
+        known = np.array([ranks[t] for t in tokens], np.int64)
+        sizes = np.array([len(t) for t in tokens], np.int64)
+        self.lengths, self.begins = (np.zeros(known.max(initial=-1) + 1, np.int64) for _ in range(2))
+        self.lengths[known], self.begins[known] = sizes, np.cumsum(sizes) - sizes
+        self.letters = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def __call__(self, *columns: pa.Array) -> pa.Array:
+        out = []
+        for row in zip(*columns):
+            ids, ends = (c.values.to_numpy(zero_copy_only=False) if c.is_valid else np.zeros(0, np.int64) for c in row)
+            size = self.lengths[ids]
+            place = np.arange(ends[-1] if len(ends) else 0)
+            out.append(self.letters[place + np.repeat(self.begins[ids] - ends + size, size)].tobytes())
+        return pa.array(out, pa.binary())
+
+
 def encode(text: Column, file: bytes) -> Column:
     """(ids, ends) of a text under the ranks in ``file``: its token ids, and for
     each token the number of bytes up to its end. No string counts as a special
     token. A null or empty text has no ids."""
-    return by_block(lambda: Encoder(parse_ranks(file)), ENCODED)(text)
+    return by_block(lambda: Encoder(parse_ranks(file)), ENCODED, BLOCK_BYTES)(text)
 
 
 def decode(encoded: Column, file: bytes) -> Column:
-    """The bytes of an encoded text; every token is put where its end says."""
+    """The bytes of an encoded text; null counts as no ids."""
+    return by_block(lambda: Decoder(parse_ranks(file)), "binary")(encoded["ids"], encoded["ends"])
+
+
+def round_trip(text: Column, file: bytes) -> Column:
+    """(ids, ends, decoded): what ``encode`` gives, and what ``decode`` makes of that.
+    One worker does both, which takes half the memory of two."""
     def make():
         ranks = parse_ranks(file)
-        tokens = sorted(ranks, key=ranks.get)
-        known = np.array([ranks[t] for t in tokens], np.int64)
-        sizes = np.array([len(t) for t in tokens], np.int64)
-        lengths, begins = (np.zeros(known.max(initial=-1) + 1, np.int64) for _ in range(2))
-        lengths[known], begins[known] = sizes, np.cumsum(sizes) - sizes
-        letters = np.frombuffer(b"".join(tokens), np.uint8)
-
-        def apply(*columns: pa.Array) -> pa.Array:
-            out = []
-            for row in zip(*columns):
-                ids, ends = (c.values.to_numpy(zero_copy_only=False) if c.is_valid else np.zeros(0, np.int64) for c in row)
-                size = lengths[ids]
-                place = np.arange(ends[-1] if len(ends) else 0)
-                out.append(letters[place + np.repeat(begins[ids] - ends + size, size)].tobytes())
-            return pa.array(out, pa.binary())
+        encoder, decoder = Encoder(ranks), Decoder(ranks)
+
+        def apply(column: pa.Array) -> pa.Array:
+            coded = encoder(column).flatten()
+            return pa.StructArray.from_arrays([*coded, decoder(*coded)], ["ids", "ends", "decoded"])
         return apply
 
-    return by_block(make, "binary")(encoded["ids"], encoded["ends"])
+    return by_block(make, ENCODED.replace(">>", ">,decoded:binary>"), BLOCK_BYTES)(text)

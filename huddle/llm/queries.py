@@ -135,9 +135,8 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's byte-level BPE ids and the text that they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = _documents(spark, sf_dir).select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("coded"))
-    return coded.select(
+    coded = byte_pairs.round_trip(F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return _documents(spark, sf_dir).select("doc_id", coded.alias("coded")).select(
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("coded"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
