@@ -21,7 +21,7 @@ from huddle.operators.conform import type_violations
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore, VersionedTable
 from huddle.operators.upsert import source_key_violations
-from huddle.plans import audits, estimates, evaluation, marts as M, models, network, places, reports
+from huddle.plans import audits, estimates, evaluation, marts as M, models, network, places, reports, segments
 from huddle.plans.changes import hold_back
 from huddle.plans.refresh import RawTables, freshness, refresh, stamped_keys, upsert_into
 from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_MEMBERS, EVENTS_ANALYTICS, VENUES_RAW, TableSpec
@@ -369,6 +369,10 @@ def member_status_classifier(spark, root):
                                            model_path=work_folder(spark, "status-model"))
 
 
+def member_interest_segments(spark, root):
+    return segments.member_interest_segments(*_r(spark, root, "past_interests_raw"))
+
+
 def topic_interest_factorization(spark, root):
     return models.topic_interest_factorization(*_r(spark, root, "members_topics_raw"),
                                                model_path=work_folder(spark, "topic-als"))

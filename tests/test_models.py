@@ -69,3 +69,29 @@ def test_modularity_of_two_equal_cliques(spark):
     df = spark.createDataFrame(links, "group_id bigint, topic_id bigint")
     r = evaluation.topic_communities_modularity(df).first()
     assert r["communities_with_links"] == 2 and abs(r["modularity"] - 0.5) < 1e-12
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_members_of_a_segment_share_interests(spark, data_dir, sf):
+    from collections import Counter
+
+    from huddle import jobs
+
+    def shared(rows: list[set]) -> tuple[int, float]:
+        """Pairs of members, and the topics that all pairs share in total."""
+        holders = Counter(t for topics in rows for t in topics)
+        return len(rows) * (len(rows) - 1) // 2, sum(n * (n - 1) // 2 for n in holders.values())
+
+    interests = {}
+    for r in spark.read.parquet(f"{data_dir}/{sf}/past_interests_raw.parquet").collect():
+        interests.setdefault(r["member_id"], set()).add(r["topic_id"])
+    segment = dict(map(tuple, jobs.member_interest_segments(spark, f"{data_dir}/{sf}").collect()))
+    assert segment.keys() == interests.keys()
+    groups = {}
+    for member, topics in interests.items():
+        groups.setdefault(segment[member], []).append(topics)
+    assert len(groups) <= 20 and max(map(len, groups.values())) <= 0.3 * len(interests)
+    assert len({(frozenset(t), segment[m]) for m, t in interests.items()}) == len({frozenset(t) for t in interests.values()})
+    pairs, topics = map(sum, zip(*map(shared, groups.values())))
+    every_pair, every_topic = shared(list(interests.values()))
+    assert topics / pairs >= 1.5 * every_topic / every_pair
