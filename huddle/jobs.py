@@ -21,8 +21,10 @@ from huddle.operators.conform import type_violations
 from huddle.operators.sampling import sample_percent
 from huddle.operators.snapshots import MartStore, VersionedTable
 from huddle.operators.upsert import source_key_violations
-from huddle.plans import audits, estimates, evaluation, marts as M, models, network, places, reports, segments
+from huddle.plans import (audits, cities, estimates, evaluation, invitations, marts as M, models, network, places, reports,
+                          segments)
 from huddle.plans.changes import hold_back
+from huddle.plans.history import EventHistory
 from huddle.plans.refresh import RawTables, freshness, refresh, stamped_keys, upsert_into
 from huddle.schemas import AGG_VENUE_GEOMARKETING, DIM_MEMBERS, EVENTS_ANALYTICS, VENUES_RAW, TableSpec
 from huddle.session import work_folder
@@ -297,6 +299,23 @@ def event_local_audience(spark, root):
                                            "groups_topics_raw"))
 
 
+def event_invitation_plan(spark, root):
+    return invitations.invite(invitations.candidates(*_r(spark, root, "events_raw", "venues_raw", "members_raw", "members_topics_raw",
+                                                         "groups_topics_raw")))
+
+
+def city_scorecard(spark, root):
+    links = VersionedTable(spark, work_folder(spark, "cities"), "city_links")
+    return cities.city_scorecard(*_r(spark, root, "cities_raw", "groups_raw", "members_raw", "venues_raw", "events_raw"), links, "run-1")
+
+
+def event_history(spark, root):
+    """Every state each event has been in, from a fresh history of all event rows."""
+    history = EventHistory(spark, work_folder(spark, "event-history"))
+    history.add(*_r(spark, root, "events_raw"), "run-1", X.timestamp_literal(T1))
+    return history.periods()
+
+
 def venue_double_bookings(spark, root):
     return places.venue_double_bookings(*_r(spark, root, "events_raw", "past_events_raw"))
 

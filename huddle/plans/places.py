@@ -16,10 +16,17 @@ ZOOMS = [1, 10, 100]
 LONGEST = 31_557_600_000
 
 
-def _places(rows: DataFrame, key: str) -> DataFrame:
+def places_of(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct places (``key``, lat, lon) of rows that have a key and a place."""
     return rows.where(F.col(key).isNotNull() & has_place()).select(key, "lat", "lon").distinct()
 
 
+def upcoming_events(events: DataFrame, *columns: str) -> DataFrame:
+    """event_id, venue_id, group_id and ``columns`` of events whose newest version is upcoming."""
+    newest = latest_event_rows(events.select("event_id", "updated", "maybe_rsvp_count", "event_status", "venue_id", "group_id", *columns))
+    return newest.where(F.lower(X.trim_spaces("event_status")) == "upcoming").select("event_id", "venue_id", "group_id", *columns)
+
+
 def event_local_audience(events: DataFrame, venues: DataFrame, members: DataFrame, member_topics: DataFrame,
                          group_topics: DataFrame, km: float = 25) -> DataFrame:
     """For each upcoming event at a venue with a place: the members living within
@@ -30,11 +37,10 @@ def event_local_audience(events: DataFrame, venues: DataFrame, members: DataFram
     enough. Events of one group at one venue have the same audience, which is
     worked out once.
     """
-    upcoming = latest_event_rows(events.select("event_id", "updated", "maybe_rsvp_count", "event_status", "venue_id", "group_id")) \
-        .where(F.lower(X.trim_spaces("event_status")) == "upcoming").select("event_id", "venue_id", "group_id")
-    sites = _places(venues, "venue_id").join(upcoming, "venue_id", "left_semi")
+    upcoming = upcoming_events(events)
+    sites = places_of(venues, "venue_id").join(upcoming, "venue_id", "left_semi")
     shows = upcoming.join(sites, "venue_id", "left_semi")
-    near = within_km(_places(members, "member_id"), sites, km).select("venue_id", "member_id").distinct()
+    near = within_km(places_of(members, "member_id"), sites, km).select("venue_id", "member_id").distinct()
     wanted = group_topics.groupBy("group_id").agg(F.collect_set("topic_id").alias("wanted"))
     liked = member_topics.groupBy("member_id").agg(F.collect_set("topic_id").alias("liked"))
     joined = members.groupBy("member_id").agg(F.collect_set("group_id").alias("joined"))
