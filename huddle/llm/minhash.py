@@ -189,8 +189,8 @@ def similar_groups(units: DataFrame, texts_of: Callable[[DataFrame], DataFrame])
     firsts = units.select("unit", "fingerprint", "bands").join(
         sets.select("fingerprint", F.col("first").alias("unit")), ["fingerprint", "unit"])
     buckets = firsts.select("unit", F.explode("bands").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("unit").alias("_low"), F.max("unit").alias("_high")) \
-        .where("_low != _high").select("bucket")
+    # Bands are salted, so a unit is in no bucket twice; counts take less room in the shuffle than units.
+    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("bucket")
     rest = stored(buckets.join(crowded, "bucket").withColumn("component", F.col("unit")), "minhash")
     members, texts = rest, stored(texts_of(rest.select("unit").distinct()), "minhash")
 

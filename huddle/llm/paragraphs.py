@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from huddle.llm.minhash import SHINGLE, SIGNED_SQL, SIMILARITY, Signer, bands_for, similar_groups
 from huddle.llm.texts import as_bytes, by_block, stored
 
-ROWS = 3
+#: Two minima a band reach the recall with 12 bands; three would take 17, which cost more to sign and to shuffle.
+ROWS = 2
 BANDS = bands_for(ROWS, 0.9999)
 #: Shorter paragraphs (headings, greetings) repeat by nature and are left alone.
 MIN_WORDS = 20
