@@ -105,7 +105,7 @@ def test_the_pipeline_keeps_one_row_of_a_repeated_document(spark):
     assert found == Counter({**dict.fromkeys([rows[0], rows[4], rows[5], rows[6]], 1), (4, None): 2, (5, ""): 2})
 
 
-@pytest.mark.parametrize("rows", [3, 4])
+@pytest.mark.parametrize("rows", [2, 3, 4])
 def test_bands_reach_the_recall(rows):
     assert 1 - (1 - 0.75 ** rows) ** bands_for(rows, 0.999) >= 0.999
 
