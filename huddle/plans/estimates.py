@@ -108,7 +108,9 @@ def near_duplicate_group_descriptions(groups: DataFrame, threshold: float = 0.8,
                  F.col("shingles").alias("sa"))
     b = d.select(F.col("doc").alias("doc_2"), F.col("group_id").alias("gb"),
                  F.col("shingles").alias("sb"))
-    scored = cand.join(a, "doc_1").join(b, "doc_2").where(F.col("ga") != F.col("gb")).select(
+    # Shingles take many times the room of the stored text that Spark judges size by;
+    # without the hints it would send all of them through its driver.
+    scored = cand.join(a.hint("merge"), "doc_1").join(b.hint("merge"), "doc_2").where(F.col("ga") != F.col("gb")).select(
         F.least("ga", "gb").alias("g1"), F.greatest("ga", "gb").alias("g2"),
         (F.size(F.array_intersect("sa", "sb")).cast("double") /
          F.size(F.array_union("sa", "sb"))).alias("similarity"))

@@ -111,3 +111,12 @@ def test_star_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
     got = {r[0]: r[1] for r in star_components(df).collect()}
     assert got == {**{i: 0 for i in range(201)}, 1000: 1000, 1001: 1000}
+
+
+def test_shingles_are_not_sent_through_the_driver(spark, tmp_path, capsys):
+    path = str(tmp_path / "groups")
+    spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "group_id long, description string").write.parquet(path)
+    found = estimates.near_duplicate_group_descriptions(spark.read.parquet(path))
+    found.explain()
+    assert "BroadcastHashJoin [doc_" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1.0)]
