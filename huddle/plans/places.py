@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions import expressions as X
 from huddle.operators.intervals import overlapping_pairs
-from huddle.operators.spatial import has_place, within_km
+from huddle.operators.spatial import Homes, Owners, has_place, nearby_blocks
 from huddle.plans.reports import latest_event_rows
 
 #: Rows per degree of latitude and longitude at each zoom level of a heat map.
 ZOOMS = [1, 10, 100]
 #: No event lasts longer, whatever its duration says: a thousand years in seconds.
 LONGEST = 31_557_600_000
+AUDIENCE_SQL = "_venue long, _group long, nearby_members long, interested_members long, new_members long"
 
 
 def places_of(rows: DataFrame, key: str) -> DataFrame:
@@ -27,6 +29,23 @@ def upcoming_events(events: DataFrame, *columns: str) -> DataFrame:
     return newest.where(F.lower(X.trim_spaces("event_status")) == "upcoming").select("event_id", "venue_id", "group_id", *columns)
 
 
+def _counter(km: float):
+    def count(members: pa.Table, hosts: pa.Table) -> pa.Table:
+        """The audience of each venue and group among one block of members."""
+        homes, liked, joined = (kind(members[name].combine_chunks()) for kind, name in (
+            (Homes, "places"), (Owners, "liked"), (Owners, "joined")))
+        found, venue, near = [], None, None
+        for host in hosts.sort_by("venue_id").select(["venue_id", "group_id", "places", "wanted"]).to_pylist():
+            if host["venue_id"] != venue:
+                venue, near = host["venue_id"], homes.near(host["places"], km)[0]
+            interested = near[liked.counts(host["wanted"] or [])[near] > 0]
+            new = interested[joined.counts([host["group_id"]])[interested] == 0] if len(interested) else interested
+            found.append((venue, host["group_id"], len(near), len(interested), len(new)))
+        return pa.table([pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * 5,
+                        [field.split()[0] for field in AUDIENCE_SQL.split(", ")])
+    return count
+
+
 def event_local_audience(events: DataFrame, venues: DataFrame, members: DataFrame, member_topics: DataFrame,
                          group_topics: DataFrame, km: float = 25) -> DataFrame:
     """For each upcoming event at a venue with a place: the members living within
@@ -40,17 +59,15 @@ def event_local_audience(events: DataFrame, venues: DataFrame, members: DataFram
     upcoming = upcoming_events(events)
     sites = places_of(venues, "venue_id").join(upcoming, "venue_id", "left_semi")
     shows = upcoming.join(sites, "venue_id", "left_semi")
-    near = within_km(places_of(members, "member_id"), sites, km).select("venue_id", "member_id").distinct()
-    wanted = group_topics.groupBy("group_id").agg(F.collect_set("topic_id").alias("wanted"))
+    wanted = group_topics.where("topic_id is not null").groupBy("group_id").agg(F.collect_set("topic_id").alias("wanted"))
     liked = member_topics.groupBy("member_id").agg(F.collect_set("topic_id").alias("liked"))
     joined = members.groupBy("member_id").agg(F.collect_set("group_id").alias("joined"))
-    interested = F.coalesce(F.arrays_overlap("wanted", "liked"), F.lit(False))
-    new = interested & ~F.array_contains("joined", F.col("group_id"))
-    audience = near.join(liked, "member_id", "left").join(joined, "member_id") \
-        .join(shows.select("venue_id", "group_id").distinct(), "venue_id").join(wanted, "group_id", "left") \
-        .groupBy("venue_id", "group_id").agg(F.count(F.lit(1)).alias("nearby_members"), F.count_if(interested).alias("interested_members"),
-                                             F.count_if(new).alias("new_members")) \
-        .select(F.col("venue_id").alias("_venue"), F.col("group_id").alias("_group"), "nearby_members", "interested_members", "new_members")
+    homes, places = nearby_blocks(places_of(members, "member_id"), sites, "member_id", "venue_id", km)
+    homes = homes.join(liked, "member_id", "left").join(joined, "member_id").select("tile", "block", "places", "liked", "joined")
+    hosts = shows.select("venue_id", "group_id").distinct().join(wanted, "group_id", "left")
+    places = places.join(hosts, "venue_id").select("tile", "block", "venue_id", "places", "group_id", "wanted")
+    audience = homes.groupBy("tile", "block").cogroup(places.groupBy("tile", "block")).applyInArrow(_counter(km), AUDIENCE_SQL) \
+        .groupBy("_venue", "_group").agg(*[F.sum(c).alias(c) for c in ("nearby_members", "interested_members", "new_members")])
     same = (F.col("venue_id") == F.col("_venue")) & F.col("group_id").eqNullSafe(F.col("_group"))
     return shows.join(audience, same, "left").select("event_id", *[
         F.coalesce(c, F.lit(0)).alias(c) for c in ("nearby_members", "interested_members", "new_members")])
