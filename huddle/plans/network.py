@@ -59,32 +59,67 @@ def interests(member_topics: DataFrame) -> DataFrame:
         .select("member_id", "topic_id").distinct()
 
 
+def _longer(sets: DataFrame, own: DataFrame, key: str) -> DataFrame:
+    """Every topic set of a ``key`` with one more of its topics, of those after the last."""
+    more = own.select(key, F.col("place").alias("_next"))
+    return sets.join(more, key).where(F.col("_next") > F.col("last")).withColumn("topics", F.concat("topics", F.array("_next.topic_id"))) \
+        .withColumn("last", F.col("_next")).drop("_next")
+
+
+def likely_groups(liked: DataFrame, carried: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(member_id, group_id) pairs that hold, for each member, the first ``wanted``
+    groups by shared topics (two or more), then by smaller id.
+
+    ``liked`` and ``carried`` are the distinct topics of members and groups. Of the
+    groups that carry a given set of a member's topics, those with smaller ids come
+    first, whatever else they share; so the first ``wanted`` of them are enough. Sets
+    start with two topics, and grow only while more groups carry them than that, rare
+    topics first. The groups of a popular topic are thus never listed for each member.
+    """
+    spread = carried.groupBy("topic_id").agg(F.count(F.lit(1)).alias("_spread"))
+    place = F.struct("_spread", "topic_id").alias("place")
+    liked = liked.join(spread, "topic_id").select("member_id", place).checkpoint()
+    carried = carried.join(spread, "topic_id").select("group_id", place).checkpoint()
+    # Needs are rounded up to powers of two, so that members share lists.
+    need = wanted.select("member_id", F.expr("shiftleft(1L, length(bin(wanted - 1)))").alias("need"))
+    start = [F.array("place.topic_id").alias("topics"), F.col("place").alias("last")]
+    asking, offered, found = liked.join(need, "member_id").select("member_id", "need", *start), carried.select("group_id", *start), None
+    while True:
+        asking = _longer(asking, liked, "member_id").checkpoint()
+        if asking.isEmpty():
+            return found.distinct() if found is not None else asking.select("member_id", F.lit(None).cast("long").alias("group_id"))
+        asked = asking.select("topics", "need").distinct()
+        offered = _longer(offered, carried, "group_id").join(asked.select("topics").distinct(), "topics", "left_semi").checkpoint()
+        asked = asked.join(offered.groupBy("topics").agg(F.count(F.lit(1)).alias("_n")), "topics").checkpoint()
+        first = offered.select("topics", "group_id", F.row_number().over(Window.partitionBy("topics").orderBy("group_id")).alias("_no"))
+        lists = first.join(asked, "topics").where("_no <= need").groupBy("topics", "need").agg(F.collect_list("group_id").alias("_groups"))
+        pairs = asking.join(lists, ["topics", "need"]).select("member_id", F.explode("_groups").alias("group_id"))
+        found = pairs if found is None else found.union(pairs)
+        cut = asked.where("_n > need")
+        asking = asking.join(cut.select("topics", "need"), ["topics", "need"], "left_semi")
+        offered = offered.join(cut.select("topics").distinct(), "topics", "left_semi")
+
+
 def member_group_suggestions(member_topics: DataFrame, links: DataFrame, members: DataFrame,
                              k: int = 3, min_shared: int = 2) -> DataFrame:
-    """Up to ``k`` unjoined groups per member, by shared topics (at least ``min_shared``).
-
-    A member and a group share ``s >= 2`` topics exactly when they share
-    ``s*(s-1)/2`` topic pairs, so the member's topic pairs are joined to the
-    group's topic pairs and ``s`` is recovered from the pair count. This never
-    produces the far more numerous (member, group) pairs that share a single
-    topic, which a join on single topics would have to generate and discard.
-    Topic pairs are popular in a power law too, so the join is salted: a hot
-    pair's members are spread over many tasks.
+    """Up to ``k`` unjoined groups per member, by shared topics (at least ``min_shared``, two or more).
+
+    Only the groups that can be among a member's first ones are compared with the
+    member; joined groups may be among these, so there is one more for each of them.
     """
     gt = group_topics(links)
     # Interests in topics that no group carries lead to no group.
-    mp = item_pairs(interests(member_topics).join(gt, "topic_id", "left_semi"), "member_id", "topic_id")
-    gp = item_pairs(gt, "group_id", "topic_id")
-    c = salted_join(mp, gp, ["topic_id_1", "topic_id_2"], "member_id") \
-        .groupBy("member_id", "group_id").agg(F.count(F.lit(1)).alias("pairs"))
-    shared = c.select("member_id", "group_id", F.round(
-        (F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("pairs"))) / 2).cast("bigint")
-        .alias("shared")).where(F.col("shared") >= min_shared)
-    joined = members.where(F.col("member_id").isNotNull() & F.col("group_id").isNotNull()) \
-        .select("member_id", "group_id").distinct()
-    cand = shared.join(joined, ["member_id", "group_id"], "left_anti")
+    it = interests(member_topics).join(gt, "topic_id", "left_semi")
+    joined = memberships(members)
+    wanted = it.select("member_id").distinct().join(joined.groupBy("member_id").agg(F.count(F.lit(1)).alias("_joined")), "member_id", "left") \
+        .select("member_id", (F.coalesce("_joined", F.lit(0)) + k).alias("wanted"))
+    cand = likely_groups(it, gt, wanted).join(joined, ["member_id", "group_id"], "left_anti")
+    liked = it.groupBy("member_id").agg(F.collect_set("topic_id").alias("_liked"))
+    carried = gt.groupBy("group_id").agg(F.collect_set("topic_id").alias("_carried"))
+    shared = cand.join(liked, "member_id").join(carried, "group_id").select(
+        "member_id", "group_id", F.size(F.array_intersect("_liked", "_carried")).cast("bigint").alias("shared")).where(F.col("shared") >= min_shared)
     w = Window.partitionBy("member_id").orderBy(F.col("shared").desc(), F.col("group_id"))
-    return cand.withColumn("position", F.row_number().over(w).cast("int")) \
+    return shared.withColumn("position", F.row_number().over(w).cast("int")) \
         .where(F.col("position") <= k) \
         .select("member_id", "position", "group_id", "shared")
 
