@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Rounds in which label propagation may move a vertex to any label.
 FREE_ROUNDS = 10
+#: Bags of an item that stay together when its value is handed to them.
+CHUNK = 100_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -67,28 +69,57 @@ def shared_bag_pagerank(links: DataFrame, bag: str, item: str, damping: float =
 
     ``links`` holds distinct (bag, item) rows; the weight between two items is
     their number of common bags. The pairs are never built: an item hands its
-    rank to its bags, every bag hands the sum to its items, and each item takes
+    value to its bags, every bag hands the sum to its items, and each item takes
     off what it sent itself. A step thus costs as much as there are links. Rank
-    of items that share no bag is spread evenly over all items. Iterates until
-    the L1 change of the rank vector drops under ``tol``. Returns (id, rank).
+    of items that share no bag is spread evenly over all items.
+
+    Weights are the same in both directions, so the ranks solve a symmetric
+    positive definite system. Conjugate gradients need far fewer steps for it
+    than handing ranks on until they settle. Iterates until one more round of
+    handing on would change the rank vector by less than ``tol`` (L1).
+    The links are kept by bag and by item, so that a step shuffles them once.
+    Returns (id, rank).
     """
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = links.groupBy(bag).agg((F.count(F.lit(1)) - 1).alias("_others"))
-    ranks = links.join(others, bag).groupBy(F.col(item).alias("id")).agg(
-        F.sum("_others").alias("weight"), F.count_if(F.col("_others") > 0).alias("bags"))
-    n = ranks.count()
-    ranks = _cut(ranks.withColumn("r", F.lit(1.0 / max(n, 1))))
-    shared = _cut(links.join(others.where("_others > 0"), bag).select(F.col(bag).alias("bag"), F.col(item).alias("id")))
-    while True:
-        sent = ranks.where("weight > 0").select("id", (F.col("r") / F.col("weight")).alias("share"))
-        in_bag = shared.join(sent, "id").groupBy("bag").agg(F.sum("share").alias("pool"))
-        got = shared.join(in_bag, "bag").groupBy("id").agg(F.sum("pool").alias("got"))
-        idle = ranks.where("weight = 0").agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        linked = F.coalesce(F.col("got") - F.col("bags") * F.col("r") / F.nullif("weight", F.lit(0)), F.lit(0.0))
-        ranks = _cut(ranks.join(got, "id", "left").select(
-            "id", "weight", "bags", F.col("r").alias("old"),
-            (F.lit(1 - damping) / n + damping * (linked + idle / n)).alias("r")))
-        if (ranks.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0] or 0.0) < tol:
-            return ranks.select("id", F.col("r").alias("rank"))
+    items = _cut(links.join(others, bag).groupBy(F.col(item).alias("id")).agg(
+        F.sum("_others").alias("weight"), F.count_if(F.col("_others") > 0).alias("bags")))
+    n, n_idle, total = items.agg(F.count(F.lit(1)), F.count_if(F.col("weight") == 0), F.sum("weight")).first()
+    # What every item gets whatever its links: the ranks of idle items are exactly this.
+    base = (1 - damping) / max(n - damping * n_idle, 1)
+    idle = items.where("weight = 0").select("id", F.lit(base).alias("rank"))
+    if n == n_idle:
+        return idle
+    # An item with very many bags is spread over several chunks.
+    chunk = F.pmod(F.xxhash64("bag"), F.floor(F.col("bags") / CHUNK) + 1)
+    by_bag = links.join(others.where("_others > 0"), bag).select(F.col(bag).alias("bag"), F.col(item).alias("id")) \
+        .repartition(parts, "bag").persist()
+    by_item = by_bag.join(items.select("id", "bags"), "id").select("bag", "id", chunk.alias("chunk")) \
+        .repartition(parts, "id", "chunk").persist()
+
+    # x is the rank per unit of weight, left what the ranks still lack, p the direction of the next step.
+    start = (1 - base * n_idle) / total
+    state = items.where("weight > 0").select(
+        "id", "weight", "bags", F.lit(start).alias("x"), (base - (1 - damping) * start * F.col("weight")).alias("left"))
+    state = state.withColumn("p", F.col("left") / F.col("weight"))
+    size = F.sum(F.col("left") * F.col("left") / F.col("weight"))
+    before, lacks = state.agg(size, F.sum(F.abs("left"))).first()
+    while lacks >= tol:
+        sent = state.select("id", "p", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("bags") / CHUNK))).alias("chunk"))
+        pools = by_item.join(sent, ["id", "chunk"]).groupBy("bag").agg(F.sum("p").alias("pool"))
+        got = by_bag.join(pools, "bag").groupBy("id").agg(F.sum("pool").alias("got"))
+        moved = _cut(state.join(got, "id").withColumn(
+            "q", F.col("weight") * F.col("p") - damping * (F.col("got") - F.col("bags") * F.col("p"))))
+        step = before / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        state = moved.select("id", "weight", "bags", "p", (F.col("x") + step * F.col("p")).alias("x"),
+                             (F.col("left") - step * F.col("q")).alias("left"))
+        after, lacks = state.agg(size, F.sum(F.abs("left"))).first()
+        state = state.withColumn("p", F.col("left") / F.col("weight") + after / before * F.col("p"))
+        before = after
+    ranks = _cut(state.select("id", (F.col("x") * F.col("weight")).alias("rank")).union(idle))
+    by_item.unpersist()
+    by_bag.unpersist()
+    return ranks
 
 
 def label_propagation(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from huddle.operators import graph
 from huddle.operators.pairs import item_pairs
 from huddle.plans import estimates, network
 
@@ -64,6 +65,22 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_of_a_long_chain_takes_few_steps(spark, monkeypatch):
+    n, tables, cut = 60, [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: tables.append(1) or cut(df))
+    monkeypatch.setattr(graph, "CHUNK", 1)
+    rows = [(k, g) for k in range(n - 1) for g in (k, k + 1)] + [(n, n)]
+    got = {r["id"]: r["rank"] for r in graph.shared_bag_pagerank(_members(spark, rows), "member_id", "group_id").collect()}
+    w = np.diag(np.ones(n - 1), 1) + np.diag(np.ones(n - 1), -1)
+    step = np.full((n + 1, n + 1), 1 / (n + 1))
+    step[:n] = np.column_stack([w / w.sum(axis=1, keepdims=True), np.zeros(n)])
+    want = np.linalg.solve(np.eye(n + 1) - 0.85 * step.T, np.full(n + 1, 0.15 / (n + 1)))
+    assert sorted(got) == list(range(n + 1))
+    assert max(abs(got[g] - want[g]) for g in got) < 1e-9
+    # Handing ranks on until they settle takes over a hundred.
+    assert len(tables) < 60
+
+
 def test_near_duplicates_match_exact_jaccard(spark):
     base = "we meet every week to walk talk and share food with friends in the park"
     rows = [(1, base), (2, base + " today"), (3, "completely different words that share "
