@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,7 +29,10 @@ from huddle.functions import expressions as X
 from huddle.operators.dedup import dedup, dedup_latest
 from huddle.operators.sampling import unit_hash
 from huddle.plans import marts as M
+from huddle.session import work_folder
 
+#: Members and topics that are scored together.
+MEMBER_BLOCK, TOPIC_BLOCK = 1024, 4096
 # Last characters of an event id whose events are held out from training.
 HELD_OUT_ENDINGS = ["0", "5", "a", "k", "u"]
 
@@ -219,6 +224,44 @@ def distinct_interests(member_topics: DataFrame) -> DataFrame:
         .select("member_id", "topic_id").distinct()
 
 
+def _blocks(factors: DataFrame, ids: DataFrame, name: str, size: int) -> DataFrame:
+    """``factors`` of ALS with their rows of ``ids``, about ``size`` in each list ``<name>_block``."""
+    i = f"{name}_idx"
+    rows = factors.withColumnRenamed("id", i).join(ids, i)
+    return rows.groupBy(F.floor(F.col(i) / size).alias("_block")).agg(
+        F.sort_array(F.collect_list(F.struct(i, *[c for c in rows.columns if c != i]))).alias(f"{name}_block")).drop("_block")
+
+
+def _best_unseen(k: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """For each pair of a member block and a topic block, the ``k`` topics with the
+    highest scores among those that a member has not shown interest in."""
+    def factors(block: pa.StructArray) -> np.ndarray:
+        return block.field("features").flatten().to_numpy().reshape(len(block), -1).astype(np.float64)
+
+    def find(members: pa.Array, topics: pa.Array) -> pa.Array:
+        out, ends = [], [0]
+        for member, topic in zip(members, topics):
+            member, topic = member.values, topic.values
+            idx, seen = topic.field("topic_id_idx").to_numpy(), member.field("seen")
+            scores = (factors(member) @ factors(topic).T).astype(np.float32)
+            owner, known = np.repeat(np.arange(len(member)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(idx, known), len(idx) - 1)
+            here = idx[at] == known
+            scores[owner[here], at[here]] = -np.inf
+            least = np.partition(scores, -k, axis=1)[:, -k, None] if len(idx) > k else -np.inf
+            row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+            order = np.lexsort((column, -scores[row, column], row))
+            row, column = row[order], column[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, column = row[best], column[best]
+            out.append(pa.StructArray.from_arrays(
+                [member.field("member_id").take(pa.array(row)), pa.array(idx[column]), topic.field("topic_id").take(pa.array(column)),
+                 pa.array(scores[row, column].astype(np.float64))], ["member_id", "topic_id_idx", "topic_id", "score"]))
+            ends.append(ends[-1] + len(row))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out))
+    return find
+
+
 def topic_interest_factorization(member_topics: DataFrame, rank: int = 2, k: int = 10,
                                  model_path: str | None = None, reg: float = 1.0,
                                  alpha: float = 200.0, max_iter: int = 10) -> DataFrame:
@@ -227,38 +270,32 @@ def topic_interest_factorization(member_topics: DataFrame, rank: int = 2, k: int
     The defaults (few factors, strong regularisation, high confidence weight)
     gave the best held-out recall on the interest tables; see
     ``evaluation.topic_recall_report``. Ids are mapped to dense integers for
-    ALS and back. Each member needs ``k``
-    topics more than they have interests, so that ``k`` unseen ones remain when
-    that many exist; members are asked in bands whose interest counts differ by
-    less than a factor of two. Returns member_id, position, topic_id, score.
+    ALS and back. Members and topics are scored block by block, and a block
+    passes on only the ``k`` best unseen topics of each member. Returns
+    member_id, position, topic_id, score; equal scores rank by the dense integer.
     """
     it = distinct_interests(member_topics)
     mi = dense_index(it, "member_id")
     ti = dense_index(it, "topic_id")
     r = it.join(mi, "member_id").join(ti, "topic_id").select(
-        "member_id_idx", "topic_id_idx", F.lit(1.0).alias("rating"))
+        "member_id", "member_id_idx", "topic_id_idx", F.lit(1.0).alias("rating"))
     als = ALS(userCol="member_id_idx", itemCol="topic_id_idx", ratingCol="rating",
               implicitPrefs=True, rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha,
               coldStartStrategy="drop", seed=11)
     model = als.fit(r)
     if model_path:
         model.write().overwrite().save(f"{model_path}/als")
-    seen = r.groupBy("member_id_idx").agg(F.count(F.lit(1)).alias("seen")) \
-        .withColumn("band", F.floor(F.log2("seen")).cast("int"))
-    most = seen.groupBy("band").agg(F.max("seen").alias("most")).orderBy("band").collect()
-    n_topics = ti.count()
-    recs = reduce(DataFrame.unionByName, [
-        model.recommendForUserSubset(seen.where(F.col("band") == b["band"]), min(n_topics, k + b["most"])) for b in most])
-    flat = recs.select("member_id_idx", F.explode("recommendations").alias("rec")).select(
-        "member_id_idx", F.col("rec.topic_id_idx").alias("topic_id_idx"),
-        F.col("rec.rating").cast("double").alias("score"))
-    unseen = flat.join(r.select("member_id_idx", "topic_id_idx"),
-                       ["member_id_idx", "topic_id_idx"], "left_anti")
-    w = Window.partitionBy("member_id_idx").orderBy(F.col("score").desc(), "topic_id_idx")
-    top = unseen.withColumn("position", F.row_number().over(w).cast("int")) \
-        .where(F.col("position") <= k)
-    return top.join(mi, "member_id_idx").join(ti, "topic_id_idx").select(
-        "member_id", "position", "topic_id", "score")
+    own = r.groupBy("member_id_idx").agg(F.any_value("member_id").alias("member_id"), F.collect_list("topic_id_idx").alias("seen"))
+    members = _blocks(model.userFactors, own, "member_id", MEMBER_BLOCK)
+    # Stored, so that the size of this side is known when it meets the members.
+    folder = work_folder(it.sparkSession, "topic-factors")
+    _blocks(model.itemFactors, ti, "topic_id", TOPIC_BLOCK).write.parquet(folder)
+    topics = it.sparkSession.read.parquet(folder)
+    found = F.arrow_udf(_best_unseen(k), "array<struct<member_id:long,topic_id_idx:int,topic_id:long,score:double>>")
+    w = Window.partitionBy("member_id").orderBy(F.col("score").desc(), "topic_id_idx")
+    return members.crossJoin(topics).select(F.inline(found("member_id_block", "topic_id_block"))) \
+        .withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k) \
+        .select("member_id", "position", "topic_id", "score")
 
 
 def monthly_joins_per_group(members: DataFrame) -> DataFrame:

@@ -47,6 +47,22 @@ def test_topic_recommendations_are_unseen(spark):
     assert all(sorted(p) == list(range(1, len(p) + 1)) and len(p) <= 2 for p in per.values())
 
 
+def test_blocks_do_not_change_the_recommended_topics(spark, monkeypatch):
+    rows = [(m, t) for m in range(1, 41) for t in range(1, 13) if (m * t) % 5 < 2] + [(99, t) for t in range(1, 13)]
+    df = spark.createDataFrame(rows, "member_id bigint, topic_id bigint")
+
+    def found():
+        return sorted(map(tuple, models.topic_interest_factorization(df, rank=3, k=4).collect()))
+
+    whole = found()
+    assert {r[0] for r in whole} == set(range(1, 41)) - {m for m in range(1, 41) if m % 5 == 0}
+    for m in {r[0] for r in whole}:
+        assert sum(r[0] == m for r in whole) == min(4, 12 - sum(x == m for x, _ in rows))
+    monkeypatch.setattr(models, "MEMBER_BLOCK", 7)
+    monkeypatch.setattr(models, "TOPIC_BLOCK", 3)
+    assert found() == whole
+
+
 def test_backtest_scores_a_perfect_trend(spark):
     from huddle.plans import evaluation
     # Made-up joins growing by exactly 2 per month for a year.
