@@ -236,14 +236,15 @@ def _best_unseen(k: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     """For each pair of a member block and a topic block, the ``k`` topics with the
     highest scores among those that a member has not shown interest in."""
     def factors(block: pa.StructArray) -> np.ndarray:
-        return block.field("features").flatten().to_numpy().reshape(len(block), -1).astype(np.float64)
+        return block.field("features").flatten().to_numpy().reshape(len(block), -1)
 
     def find(members: pa.Array, topics: pa.Array) -> pa.Array:
         out, ends = [], [0]
         for member, topic in zip(members, topics):
             member, topic = member.values, topic.values
             idx, seen = topic.field("topic_id_idx").to_numpy(), member.field("seen")
-            scores = (factors(member) @ factors(topic).T).astype(np.float32)
+            # Summed in single precision, factor by factor, as Spark's own recommendations are.
+            scores = sum(np.multiply.outer(a, b) for a, b in zip(factors(member).T, factors(topic).T))
             owner, known = np.repeat(np.arange(len(member)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
             at = np.minimum(np.searchsorted(idx, known), len(idx) - 1)
             here = idx[at] == known
